@@ -24,9 +24,8 @@ def spark():
 
     extra = {"spark.ui.showConsoleProgress": "false", "spark.default.parallelism": "4"}
     session = build_session("local[4]", shuffle_partitions=4, extra=extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="volcast-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", path)
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="volcast-test-ckpt-"))
     yield session
 
 

@@ -88,3 +88,60 @@ def most_volatile_liquid(spark: SparkSession, data_dir: str, k: int = 20, top_n:
     top = joined.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(rank.alias("rank"), "ts_code", "sec_name", "liquidity_rank", "trade_date", "rv_20")
+
+
+# Incremental refresh ------------------------------------------------------------
+
+REFRESH_SIGNATURE = ["run_date", "landed_at", "landed_rows"]
+
+
+def landed_signatures(bars: DataFrame) -> DataFrame:
+    """Per symbol: its newest run, that run's last landing time and row count.
+
+    A symbol's features depend only on its own bars, so an unchanged
+    signature means its stored rows are still right.  One aggregation with a
+    map-side partial step; a hot symbol's many rows collapse per partition.
+    """
+    per_run = bars.groupBy("ts_code", "run_date").agg(
+        F.max("ingested_at").alias("landed_at"), F.count("*").alias("landed_rows"))
+    newest = F.max(F.struct("run_date", "landed_at", "landed_rows")).alias("_s")
+    return per_run.groupBy("ts_code").agg(newest).select(
+        "ts_code", *[F.col(f"_s.{c}").alias(c) for c in REFRESH_SIGNATURE])
+
+
+def refresh_feature_panel(spark: SparkSession, bars: DataFrame, flows: DataFrame, macro: DataFrame,
+                          store: str, buckets: int = 64) -> int:
+    """Bring the stored feature panel at ``store`` up to date with ``bars``.
+
+    ``bars`` is everything landed so far (raw ``price_bars`` rows); ``flows``
+    and ``macro`` are the cleaned flow and yield tables.  Only symbols whose
+    newest run, its landing time or its row count differ from what the store
+    was built from are recomputed, from their own bars, and their rows
+    replace the stored ones bucket by bucket.  Returns the number of symbols
+    recomputed: 0 when nothing new has landed, in which case nothing is
+    written.  A stop part-way leaves finished buckets with their new
+    signatures, so the next run recomputes only the rest.
+    """
+    from volcast.operators.features import build_feature_panel
+    from volcast.sources.store import read_store, replace_keys
+
+    landed = landed_signatures(bars)
+    stored = read_store(spark, store)
+    changed = landed
+    if stored is not None:
+        done = stored.select("ts_code", *[F.col(c) for c in REFRESH_SIGNATURE]).dropDuplicates(["ts_code"])
+        changed = landed.join(done, ["ts_code", *REFRESH_SIGNATURE], "left_anti")
+    changed = changed.checkpoint(eager=True)
+    count = changed.count()
+    if count == 0:
+        return 0
+    own_bars = bars.join(changed.select("ts_code"), "ts_code", "left_semi")
+    rows = build_feature_panel(clean_price_bars(own_bars), flows, macro)
+    rows = rows.join(changed.select("ts_code", "landed_at", "landed_rows"), "ts_code")
+    replace_keys(spark, store, changed, rows, buckets=buckets)
+    return count
+
+
+def stored_feature_panel(spark: SparkSession, store: str) -> DataFrame:
+    """The stored feature panel without its bookkeeping columns."""
+    return spark.read.parquet(store).drop("bucket", "landed_at", "landed_rows")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volcast.plans import baskets, diagnostics, feature_store, ingest, modeling
+from volcast.plans import baskets, boosted, diagnostics, export, feature_store, ingest, modeling
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,6 +43,11 @@ JOBS: dict[str, Job] = {
     "score_new_symbols": modeling.score_new_symbols,
     "walk_forward_ols": modeling.walk_forward_ols,
     "walk_forward_ridge": modeling.walk_forward_ridge,
+    "boosted_param_search": boosted.boosted_param_search,
+    "boosted_holdout": boosted.boosted_holdout,
+    "walk_forward_boosted": boosted.walk_forward_boosted,
+    "boosted_serving_fit": boosted.boosted_serving_fit,
+    "export_feature_panel_csv": export.export_feature_panel_csv,
     "merge_predictions": diagnostics.merge_predictions,
     "regression_metrics": diagnostics.regression_metrics_job,
     "prediction_errors": diagnostics.prediction_errors,

@@ -85,11 +85,15 @@ def start_bar_stream(spark: SparkSession, landing: str, tables: BarStreamTables,
                      files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the landing stream over ``landing`` (Parquet files of landed bars).
 
+    Files are found in any sub-folder; each carries all of its columns, so
+    folder names are not read as values.
+
     ``available_now`` processes what has landed and stops (a scheduled
     run); otherwise the query keeps polling for new files.
     """
     source = (spark.readStream.schema(SCHEMAS["price_bars"])
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
+              .option("maxFilesPerTrigger", files_per_trigger).option("recursiveFileLookup", True)
+              .parquet(landing))
     writer = (source.writeStream.foreachBatch(lambda df, _id: merge_bar_batch(df.sparkSession, df, tables))
               .option("checkpointLocation", tables.checkpoint).queryName("land_price_bars"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -79,7 +79,8 @@ def start_edit_stream(spark: SparkSession, landing: str, st: EditStreamState, fi
                       available_now: bool = True) -> StreamingQuery:
     """Start applying the edit files landed under ``landing``."""
     source = (spark.readStream.schema(SCHEMAS["basket_edits"])
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
+              .option("maxFilesPerTrigger", files_per_trigger).option("recursiveFileLookup", True)
+              .parquet(landing))
     writer = (source.writeStream.foreachBatch(lambda df, bid: apply_edit_batch(df.sparkSession, df, bid, st))
               .option("checkpointLocation", st.checkpoint).queryName("apply_basket_edits"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

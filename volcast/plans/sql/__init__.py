@@ -19,8 +19,13 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete statement for one query: shared views, then its SELECT."""
+    return with_views((_HERE / f"{name}.sql").read_text())
+
+
+def with_views(body: str) -> str:
+    """Prefix a SELECT (or a WITH statement) with the shared views."""
     views = (_HERE / "panel_views.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text().strip()
+    body = body.strip()
     if body[:5].upper() == "WITH ":
         return f"WITH {views},\n{body[5:]}"
     return f"WITH {views}\n{body}"

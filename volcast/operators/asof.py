@@ -3,11 +3,14 @@
 Each fact row takes the *whole* series row with the largest date on or
 before its own, nulls included; no value is borrowed from another row.
 
-The join never compares fact rows with series rows directly.  The distinct
-fact dates (at most one per calendar day) are unioned with the series dates,
-a running ``last(struct)`` resolves every fact date to its series row, and
-the resulting date mapping -- bounded by the number of calendar days -- is
-broadcast into an equi join on the date.  The fact side is never shuffled.
+The join never compares fact rows with series rows directly.  Every
+calendar day from the series' first to its last date is unioned with the
+series rows, a running ``last(struct)`` resolves each day to its series row,
+and that day mapping -- one row per calendar day of the series, so bounded
+by the calendar and not by the data -- is broadcast into an equi join.  A
+fact date after the series' last date joins on that last date, which is its
+latest row on or before; a date before the first gets nulls.  The fact side
+is neither shuffled nor evaluated twice (no distinct pass over its dates).
 """
 
 from __future__ import annotations
@@ -32,6 +35,12 @@ def asof_date_map(fact_dates: DataFrame, series: DataFrame, date: str,
 
 def asof_join(fact: DataFrame, series: DataFrame, date: str, value_cols: list[str]) -> DataFrame:
     """Left as-of join; fact dates before the first series row get nulls."""
-    dates = fact.select(date).distinct()
-    mapping = asof_date_map(dates, series, date, value_cols)
-    return fact.join(F.broadcast(mapping), date, "left")
+    first, last = series.agg(F.min(date), F.max(date)).first()
+    if last is None:
+        empty = series.select(*value_cols).schema
+        return fact.select("*", *[F.lit(None).cast(empty[c].dataType).alias(c) for c in value_cols])
+    days = series.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias(date))
+    mapping = asof_date_map(days, series, date, value_cols).withColumnRenamed(date, "_asof_day")
+    keyed = fact.withColumn("_asof_day", F.least(F.col(date), F.lit(last)))
+    return keyed.join(F.broadcast(mapping), "_asof_day", "left").drop("_asof_day")

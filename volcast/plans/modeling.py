@@ -1,9 +1,10 @@
 """Model jobs: gate, dataset, splits, linear fits and walk-forward backtests.
 
-The gated dataset is checkpointed once per job into the shared checkpoint
-folder, so the feature pipeline runs once however many passes (moments,
-scores, metrics) follow, and a lost executor recomputes from the checkpoint
-instead of from the landed tables.
+The feature panel and the gated dataset are written once per job as Parquet
+under the shared checkpoint folder, so the feature pipeline runs once however
+many passes (moments, scores, metrics) follow, each pass reads only the
+columns it needs, and a lost executor re-reads the stored table instead of
+recomputing from the landed tables.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from volcast.operators.metrics import long_predictions, regression_metrics
 from volcast.operators.splits import (date_calendar, eighty_percent, fold_starts, fold_table,
                                       fold_test_dates, holdout_labels)
 from volcast.plans import inputs
-from volcast.session import checkpoint_root
+from volcast.session import materialize
 
 LABEL = "future_rv_5"
 RIDGE_ALPHAS = [0.01, 0.1, 1.0, 10.0, 100.0]
@@ -59,13 +60,12 @@ class ModelData:
 
 def prepare(spark: SparkSession, data_dir: str) -> ModelData:
     """Build, gate and checkpoint the model dataset once for a job."""
-    checkpoint_root(spark)
-    panel = inputs.feature_rows(spark, data_dir).checkpoint(eager=True)
+    panel = materialize(spark, inputs.feature_rows(spark, data_dir), "feature-panel")
     features = kept_features(gate_table(panel))
     rows = complete_cases(panel, features).select("ts_code", "trade_date", LABEL, *features)
     calendar = date_calendar(rows).checkpoint(eager=True)
     labels = holdout_labels(calendar)
-    dataset = rows.join(F.broadcast(labels), "trade_date").checkpoint(eager=True)
+    dataset = materialize(spark, rows.join(F.broadcast(labels), "trade_date"), "model-dataset")
     n_dates = calendar.count()
     return ModelData(features, panel, dataset, calendar, n_dates)
 

@@ -5,14 +5,14 @@ only the symbol's newest run survives, whole; dates that only an older run
 has are dropped too.  Within that run the latest landing of each date wins
 and exact repeats collapse.
 
-Plan shape: one aggregation keyed by ``(ts_code, trade_date)`` picks each
-date's newest landing with a map-side partial aggregate, so repeated files
-and the many refetches of a hot symbol collapse before the shuffle and are
-spread over its dates.  The newest run of each symbol is the maximum over
-those picked rows, a table of one row per symbol that adaptive execution
-broadcasts when it is small; joining it back keeps the
-``(ts_code, trade_date)`` partitioning, so the flow join that follows needs
-no further exchange.
+Plan shape: the newest run of each symbol is a two-column aggregate over
+the scan (one row per symbol, which adaptive execution broadcasts when its
+measured size allows); a semi join on ``(ts_code, run_date)`` drops every
+older run -- most of a hot, often refetched symbol's rows -- before any
+wide shuffle.  One aggregation keyed by ``(ts_code, trade_date)`` then picks
+each date's newest landing with a map-side partial aggregate, so repeated
+files collapse before the shuffle and a hot symbol is spread over its
+dates.
 """
 
 from __future__ import annotations
@@ -35,11 +35,14 @@ def newest_run_rows(df: DataFrame, key: str, date: str, ranking: list[str],
     remaining ``carried`` columns break any tie deterministically.
     """
     order = list(ranking) + [c for c in carried if c not in ranking]
+    # Rows of older runs can never win, so they are dropped before the
+    # per-date pick; the newest run per key is a two-column aggregate with a
+    # map-side partial step.
+    newest = df.groupBy(key).agg(F.max("run_date").alias("run_date"))
+    current = df.join(newest, [key, "run_date"], "left_semi")
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("_best")
-    picked = (df.groupBy(key, date).agg(best)
-              .select(key, date, *[F.col(f"_best.{c}").alias(c) for c in order]))
-    newest = picked.groupBy(key).agg(F.max("run_date").alias("run_date"))
-    return picked.join(newest, [key, "run_date"], "left_semi")
+    return (current.groupBy(key, date).agg(best)
+            .select(key, date, *[F.col(f"_best.{c}").alias(c) for c in order]))
 
 
 def clean_price_bars(bars: DataFrame) -> DataFrame:

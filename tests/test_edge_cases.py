@@ -164,3 +164,18 @@ def test_universe_filter(spark):
     spot = spark.createDataFrame([(c, n, a, None, 0.0, D0, AT) for c, n, a in rows], SCHEMAS["spot_quotes"])
     out = liquid_universe(spot).collect()
     assert [(r["ts_code"], r["liquidity_rank"], r["turnover_amount"]) for r in out] == [("000001.SH", 1, 1.5e9)]
+
+
+def test_global_row_number_matches_a_single_ordered_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from volcast.functions.windows import global_row_number
+
+    df = spark.range(0, 5000, numPartitions=7).select(
+        (F.col("id") % 97).alias("a"), F.col("id").cast("string").alias("k"))
+    order = [F.col("a").desc(), F.col("k").asc()]
+    got = global_row_number(df, order, "n")
+    want = df.withColumn("n", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    assert got.count() == 5000
+    assert got.exceptAll(want).isEmpty()

@@ -8,7 +8,7 @@ the frame's rows exist and carry a value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -31,3 +31,23 @@ def full_rms(value: Column, window: WindowSpec, start: int, end: int) -> Column:
 def ratio_change(value: Column, window: WindowSpec, lag: int) -> Column:
     """``value / value lag rows earlier - 1``; null on a missing operand or zero divisor."""
     return F.try_divide(value, F.lag(value, lag).over(window)) - F.lit(1.0)
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number the rows 1..n in ``order`` without gathering them in one partition.
+
+    The sort range-partitions the rows; within each sorted partition
+    ``monotonically_increasing_id`` counts rows in order (partition index
+    in the high bits).  The rows are stored once (a checkpoint, so both
+    passes see the same partitions), a per-partition count -- one row per
+    partition -- gives each partition's offset, and a broadcast join adds
+    it.  ``order`` must be a total order (end it with a unique key).
+    """
+    tagged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part, local = F.shiftright(F.col("_rid"), 33), F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sort, so this window and broadcast are tiny.
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
+    return numbered.select(*df.columns, (F.col("_offset") + local + 1).cast("int").alias(name))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from volcast.functions.windows import global_row_number
 from volcast.operators.metrics import long_predictions, regression_metrics
 from volcast.operators.quantiles import (calibration_buckets as bucket_op, equal_width_histogram,
                                          quantile_agg, tier_column)
@@ -377,9 +378,8 @@ def stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.select("ts_code", "sec_name", "amount", "liquidity_rank", "universe_date",
                        is_cov.alias("is_model_covered"), status.alias("coverage_status"))
     label = F.concat_ws(" | ", F.col("ts_code"), F.col("sec_name"), F.col("coverage_status"))
-    # The snapshot lists each tradable code once, so one ordered window is market-sized.
-    order = Window.orderBy(F.col("is_model_covered").desc(), F.col("amount").desc_nulls_last(), F.col("ts_code").asc())
-    return rows.select("*", label.alias("stock_label"), F.row_number().over(order).cast("int").alias("order_no"))
+    order = [F.col("is_model_covered").desc(), F.col("amount").desc_nulls_last(), F.col("ts_code").asc()]
+    return global_row_number(rows.select("*", label.alias("stock_label")), order, "order_no")
 
 
 def date_window_of(panel: DataFrame, mode: str | int = 90, start=None, end=None) -> DataFrame:

@@ -96,3 +96,22 @@ def test_feature_panel_csv_round_trip(spark, small_dir):
         with open(name, "rb") as fh:
             assert fh.read(3) == b"\xef\xbb\xbf"
     assert back.columns[0] == "ts_code"
+
+
+def test_walk_forward_summary_agrees_with_fold_predictions(spark, small_dir):
+    import math
+
+    summary = modeling.walk_forward_summary(spark, small_dir).collect()
+    preds = modeling.walk_forward_ols(spark, small_dir).toPandas()
+    ols = [r for r in summary if r["model"] == "ols"]
+    folds = {r["fold_id"]: r for r in ols if r["fold_id"] is not None}
+    pooled = [r for r in ols if r["fold_id"] is None]
+    assert len(pooled) == 1 and set(folds) == set(preds["fold_id"])
+    assert pooled[0]["test_rows"] == sum(r["test_rows"] for r in folds.values()) == len(preds)
+    for fold_id, group in preds.groupby("fold_id"):
+        err = group["pred"] - group["future_rv_5"]
+        assert math.isclose(folds[fold_id]["rmse"], math.sqrt((err ** 2).mean()), rel_tol=1e-9)
+        assert math.isclose(folds[fold_id]["mae"], err.abs().mean(), rel_tol=1e-9)
+    err = preds["pred"] - preds["future_rv_5"]
+    assert math.isclose(pooled[0]["rmse"], math.sqrt((err ** 2).mean()), rel_tol=1e-9)
+    assert {r["model"] for r in summary} == {"ols", "ridge"}

@@ -43,8 +43,10 @@ JOBS: dict[str, Job] = {
     "score_new_symbols": modeling.score_new_symbols,
     "walk_forward_ols": modeling.walk_forward_ols,
     "walk_forward_ridge": modeling.walk_forward_ridge,
+    "walk_forward_summary": modeling.walk_forward_summary,
     "boosted_param_search": boosted.boosted_param_search,
     "boosted_holdout": boosted.boosted_holdout,
+    "boosted_holdout_metrics": boosted.boosted_holdout_metrics,
     "walk_forward_boosted": boosted.walk_forward_boosted,
     "boosted_serving_fit": boosted.boosted_serving_fit,
     "export_feature_panel_csv": export.export_feature_panel_csv,

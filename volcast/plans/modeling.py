@@ -280,3 +280,26 @@ def write_walk_forward(spark: SparkSession, predictions: DataFrame, md: ModelDat
     fold_summary(stored, md, **fold_args).write.mode("overwrite").parquet(f"{path}/folds")
     pooled_metrics(stored).write.mode("overwrite").parquet(f"{path}/pooled")
 
+
+
+def walk_forward_summary(spark: SparkSession, data_dir: str, alpha: float = SERVING_ALPHA, min_train: int = 60,
+                         test_window: int = 10, step: int = 10, embargo: int = 0) -> DataFrame:
+    """Per-fold and pooled metrics of the OLS and ridge backtests.
+
+    One row per model and fold with its dates and row counts, plus one
+    pooled row per model (``fold_id`` null) over all fold predictions, a row
+    counting once per fold it is tested in.
+    """
+    md = prepare(spark, data_dir)
+    fold_args = dict(min_train=min_train, test_window=test_window, step=step, embargo=embargo)
+    solvers = {"ols": linear.solve_ols, "ridge": lambda m: linear.solve_ridge(m, alpha)}
+    parts = []
+    for model, solver in solvers.items():
+        preds = walk_forward_predictions(spark, md, solver, **fold_args)
+        per_fold = fold_summary(preds, md, **fold_args)
+        pooled = pooled_metrics(preds).select(
+            F.lit(None).cast("int").alias("fold_id"), F.lit(None).cast("date").alias("train_end_date"),
+            F.lit(None).cast("date").alias("test_start_date"), F.lit(None).cast("date").alias("test_end_date"),
+            F.lit(None).cast("bigint").alias("train_rows"), F.col("rows").alias("test_rows"), "mae", "rmse", "r2")
+        parts.append(per_fold.unionByName(pooled).select(F.lit(model).alias("model"), "*"))
+    return parts[0].unionByName(parts[1])

@@ -179,3 +179,13 @@ def test_global_row_number_matches_a_single_ordered_window(spark):
     want = df.withColumn("n", F.row_number().over(Window.orderBy(*order)).cast("int"))
     assert got.count() == 5000
     assert got.exceptAll(want).isEmpty()
+
+
+def test_observed_gate_keeps_the_same_features(spark, small_dir):
+    from volcast.operators.gate import coverage_table, kept_features, kept_from_observation, observe_coverage
+    from volcast.plans import inputs
+
+    panel = inputs.feature_rows(spark, small_dir)
+    observed, coverage = observe_coverage(panel)
+    observed.write.format("noop").mode("overwrite").save()
+    assert kept_from_observation(coverage) == kept_features(coverage_table(panel))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 # The 23 model candidates, in the order they are reported.
@@ -50,3 +50,28 @@ def kept_features(coverage: DataFrame) -> list[str]:
 def complete_cases(panel: DataFrame, features: list[str], label: str = "future_rv_5") -> DataFrame:
     """Rows with a label and every kept feature present."""
     return panel.dropna(subset=[label, *features])
+
+
+def observe_coverage(panel: DataFrame, candidates: list[str] | None = None) -> tuple[DataFrame, Observation]:
+    """``panel`` with the gate's counts observed while an action runs over it.
+
+    Writing the returned frame fills the observation with the row count and
+    each present candidate's non-null count, so the gate needs no pass of
+    its own over the panel.
+    """
+    names = candidates or MODEL_CANDIDATES
+    observation = Observation("coverage_gate")
+    counts = [F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in names if c in panel.columns]]
+    return panel.observe(observation, *counts), observation
+
+
+def kept_from_observation(observation: Observation, candidates: list[str] | None = None,
+                          min_coverage: float = MIN_COVERAGE) -> list[str]:
+    """The kept features, by the same rule as :func:`coverage_table`, from observed counts."""
+    names = candidates or MODEL_CANDIDATES
+    counts = observation.get
+    total = counts["_rows"]
+    kept = [c for c in names if total and counts.get(c, 0) / total >= min_coverage]
+    if not kept:
+        raise ValueError("no candidate feature passes the coverage gate")
+    return kept

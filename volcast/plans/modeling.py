@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volcast.operators import linear
-from volcast.operators.gate import complete_cases, coverage_table as gate_table, kept_features
+from volcast.operators.gate import (complete_cases, coverage_table as gate_table, kept_features,
+                                   kept_from_observation, observe_coverage)
 from volcast.operators.metrics import long_predictions, regression_metrics
 from volcast.operators.splits import (date_calendar, eighty_percent, fold_starts, fold_table,
                                       fold_test_dates, holdout_labels)
@@ -60,8 +61,9 @@ class ModelData:
 
 def prepare(spark: SparkSession, data_dir: str) -> ModelData:
     """Build, gate and checkpoint the model dataset once for a job."""
-    panel = materialize(spark, inputs.feature_rows(spark, data_dir), "feature-panel")
-    features = kept_features(gate_table(panel))
+    observed, coverage = observe_coverage(inputs.feature_rows(spark, data_dir))
+    panel = materialize(spark, observed, "feature-panel")
+    features = kept_from_observation(coverage)
     rows = complete_cases(panel, features).select("ts_code", "trade_date", LABEL, *features)
     calendar = date_calendar(rows).checkpoint(eager=True)
     labels = holdout_labels(calendar)

@@ -37,6 +37,20 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def rows_of(spark: SparkSession, path: str, keys: DataFrame, key: str = "ts_code",
+            buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
+    """Stored rows of the given keys, reading only the buckets that hold them.
+
+    The bucket list (at most ``buckets`` numbers) becomes a partition filter,
+    so the scan skips every other bucket's files.
+    """
+    stored = read_store(spark, path)
+    if stored is None:
+        return None
+    touched = [r[0] for r in keys.select(bucket_of(F.col(key), buckets)).distinct().collect()]
+    return stored.where(F.col(BUCKET).isin(touched)).join(keys.select(key).distinct(), key, "left_semi")
+
+
 def replace_keys(spark: SparkSession, path: str, changed: DataFrame, rows: DataFrame,
                  key: str = "ts_code", buckets: int = DEFAULT_BUCKETS) -> int:
     """Replace every stored row of the ``changed`` keys by ``rows``.

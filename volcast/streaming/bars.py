@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from volcast.functions.numeric import nan_to_null, null_if_not_positive
 from volcast.operators.targets import add_targets
 from volcast.sources.bars import CLEAN_PANEL_COLUMNS, newest_run_rows
-from volcast.sources.store import BUCKET, DEFAULT_BUCKETS, read_store, replace_keys
+from volcast.sources.store import BUCKET, DEFAULT_BUCKETS, replace_keys, rows_of
 from volcast.sources.tables import BAR_MEASURES, SCHEMAS
 
 STORED_PANEL_COLUMNS = [*CLEAN_PANEL_COLUMNS, "ingested_at", "source_file"]
@@ -58,16 +58,15 @@ def merge_bar_batch(spark: SparkSession, batch: DataFrame, tables: BarStreamTabl
     """
     symbols = batch.select("ts_code").distinct().checkpoint(eager=True)
     candidates = clean_values(batch).select(*STORED_PANEL_COLUMNS)
-    stored = read_store(spark, tables.panel)
-    if stored is not None:
-        prior = stored.join(symbols, "ts_code", "left_semi").select(*STORED_PANEL_COLUMNS)
-        candidates = prior.unionByName(candidates)
+    prior = rows_of(spark, tables.panel, symbols, buckets=tables.buckets)
+    if prior is not None:
+        candidates = prior.select(*STORED_PANEL_COLUMNS).unionByName(candidates)
     merged = newest_run_rows(candidates, "ts_code", "trade_date", ranking=["run_date", "ingested_at"],
                              carried=["source_file", "ak_symbol", *BAR_MEASURES])
     rewritten = replace_keys(spark, tables.panel, symbols, merged.select(*STORED_PANEL_COLUMNS),
                              buckets=tables.buckets)
     if rewritten and tables.latest_volatility:
-        panel = read_store(spark, tables.panel).join(symbols, "ts_code", "left_semi")
+        panel = rows_of(spark, tables.panel, symbols, buckets=tables.buckets)
         replace_keys(spark, tables.latest_volatility, symbols, latest_volatility_rows(panel),
                      buckets=tables.buckets)
     return rewritten

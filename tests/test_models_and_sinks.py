@@ -115,3 +115,17 @@ def test_walk_forward_summary_agrees_with_fold_predictions(spark, small_dir):
     err = preds["pred"] - preds["future_rv_5"]
     assert math.isclose(pooled[0]["rmse"], math.sqrt((err ** 2).mean()), rel_tol=1e-9)
     assert {r["model"] for r in summary} == {"ols", "ridge"}
+
+
+def test_models_read_a_stored_feature_panel(spark, small_dir, model_data):
+    from volcast.plans.feature_store import refresh_feature_panel
+    from volcast.sources.tables import read_table
+
+    store = scratch_path(spark, "test-model-store")
+    refresh_feature_panel(spark, read_table(spark, small_dir, "price_bars"), inputs.parsed_flows(spark, small_dir),
+                          inputs.macro_rows(spark, small_dir), store)
+    from_store = modeling.prepare(spark, small_dir, feature_store=store)
+    assert from_store.features == model_data.features
+    assert from_store.n_dates == model_data.n_dates
+    cols = model_data.dataset.columns
+    assert from_store.dataset.select(*cols).exceptAll(model_data.dataset).isEmpty()

@@ -59,11 +59,22 @@ class ModelData:
         return (self.cut * 4) // 5
 
 
-def prepare(spark: SparkSession, data_dir: str) -> ModelData:
-    """Build, gate and checkpoint the model dataset once for a job."""
-    observed, coverage = observe_coverage(inputs.feature_rows(spark, data_dir))
-    panel = materialize(spark, observed, "feature-panel")
-    features = kept_from_observation(coverage)
+def prepare(spark: SparkSession, data_dir: str, feature_store: str | None = None) -> ModelData:
+    """Build, gate and store the model dataset once for a job.
+
+    With ``feature_store`` (a panel kept by
+    :func:`volcast.plans.feature_store.refresh_feature_panel`) the stored
+    panel is read instead of rebuilding features from the landed tables.
+    """
+    if feature_store is not None:
+        from volcast.plans.feature_store import stored_feature_panel
+
+        panel = stored_feature_panel(spark, feature_store)
+        features = kept_features(gate_table(panel))
+    else:
+        observed, coverage = observe_coverage(inputs.feature_rows(spark, data_dir))
+        panel = materialize(spark, observed, "feature-panel")
+        features = kept_from_observation(coverage)
     rows = complete_cases(panel, features).select("ts_code", "trade_date", LABEL, *features)
     calendar = date_calendar(rows).checkpoint(eager=True)
     labels = holdout_labels(calendar)

@@ -135,8 +135,11 @@ def refresh_feature_panel(spark: SparkSession, bars: DataFrame, flows: DataFrame
     count = changed.count()
     if count == 0:
         return 0
-    own_bars = bars.join(changed.select("ts_code"), "ts_code", "left_semi")
-    rows = build_feature_panel(clean_price_bars(own_bars), flows, macro)
+    symbols = changed.select("ts_code")
+    own_bars = bars.join(symbols, "ts_code", "left_semi")
+    # Flows are per symbol too; the semi join is pushed below their de-duplication.
+    own_flows = flows.join(symbols, "ts_code", "left_semi")
+    rows = build_feature_panel(clean_price_bars(own_bars), own_flows, macro)
     rows = rows.join(changed.select("ts_code", "landed_at", "landed_rows"), "ts_code")
     replace_keys(spark, store, changed, rows, buckets=buckets)
     return count

@@ -82,6 +82,7 @@ JOBS: dict[str, Job] = {
     "basket_members": baskets.basket_members,
     "clean_basket_members": baskets.clean_basket_members,
     "apply_basket_edits": baskets.apply_basket_edits,
+    "screen_to_basket": baskets.screen_to_basket,
     "basket_panel": baskets.basket_panel,
     "basket_status": baskets.basket_status,
     "basket_equal_weight": baskets.basket_equal_weight,

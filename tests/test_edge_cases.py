@@ -189,3 +189,27 @@ def test_observed_gate_keeps_the_same_features(spark, small_dir):
     observed, coverage = observe_coverage(panel)
     observed.write.format("noop").mode("overwrite").save()
     assert kept_from_observation(coverage) == kept_features(coverage_table(panel))
+
+
+def test_asof_join_matches_brute_force_at_the_edges(spark):
+    import datetime as dt
+
+    from volcast.operators.asof import asof_join
+
+    d = dt.date
+    # Made-up series with a gap, a row of nulls and a last date before some fact dates.
+    series = spark.createDataFrame(
+        [(d(2020, 1, 6), 1.0, None), (d(2020, 1, 8), None, None), (d(2020, 1, 13), 3.0, 30.0)],
+        "trade_date date, a double, b double")
+    facts = spark.createDataFrame(
+        [("x", d(2020, 1, 1)), ("x", d(2020, 1, 6)), ("x", d(2020, 1, 7)), ("y", d(2020, 1, 8)),
+         ("y", d(2020, 1, 10)), ("y", d(2020, 1, 13)), ("z", d(2020, 2, 1)), ("z", d(2020, 1, 6))],
+        "ts_code string, trade_date date")
+    got = {(r["ts_code"], r["trade_date"]): (r["a"], r["b"])
+           for r in asof_join(facts, series, "trade_date", ["a", "b"]).collect()}
+    rows = sorted(series.collect(), key=lambda r: r["trade_date"])
+    for f in facts.collect():
+        before = [r for r in rows if r["trade_date"] <= f["trade_date"]]
+        want = (before[-1]["a"], before[-1]["b"]) if before else (None, None)
+        assert got[(f["ts_code"], f["trade_date"])] == want
+    assert len(got) == facts.count()

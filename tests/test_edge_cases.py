@@ -213,3 +213,18 @@ def test_asof_join_matches_brute_force_at_the_edges(spark):
         want = (before[-1]["a"], before[-1]["b"]) if before else (None, None)
         assert got[(f["ts_code"], f["trade_date"])] == want
     assert len(got) == facts.count()
+
+
+def test_run_summaries_round_trip_and_compare(spark, small_dir, tmp_path):
+    from volcast.plans import ingest
+
+    for fmt in ("parquet", "json"):
+        path = str(tmp_path / fmt)
+        first = ingest.run_summary(spark, small_dir, "2026-04-22")
+        ingest.append_run_summary(first, path, fmt)
+        ingest.append_run_summary(ingest.run_summary(spark, small_dir, "2026-04-23"), path, fmt)
+        ingest.append_run_summary(first, path, fmt)  # a rerun of a run date replaces it
+        history = ingest.read_run_summaries(spark, path, fmt)
+        assert history.count() == 2 * first.count()
+        changes = ingest.compare_runs(history).where("run_date = DATE'2026-04-23'").collect()
+        assert changes and all(r["change"] == 0 for r in changes)

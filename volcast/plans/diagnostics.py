@@ -20,6 +20,7 @@ from volcast.operators.quantiles import (calibration_buckets as bucket_op, equal
 from volcast.operators.splits import date_calendar, fold_starts, fold_table, fold_test_dates, holdout_labels
 from volcast.operators.gate import complete_cases, coverage_table, kept_features
 from volcast.plans import inputs
+from volcast.session import materialize
 
 ACTUAL, REG, BOOST = "future_rv_5", "regularized_pred", "boosted_pred"
 PANEL_COLUMNS = ["ts_code", "trade_date", ACTUAL, REG, BOOST]
@@ -53,13 +54,24 @@ def standin_panel_of(features: DataFrame) -> DataFrame:
         "ts_code", "trade_date", ACTUAL, F.col("volatility_20").alias(REG), F.col("volatility_5").alias(BOOST))
 
 
-def standin_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standin_panel_of(inputs.feature_rows(spark, data_dir))
+def standin_panel(spark: SparkSession, data_dir: str, shared: bool = True) -> DataFrame:
+    """The prediction panel over one data folder.
+
+    ``shared`` stores the feature panel once as Parquet under the checkpoint
+    folder, for jobs that read the panel in several branches (latest date
+    and rows, cut-offs and screens, two top-k lists); each branch then reads
+    the stored columns instead of rebuilding features from the landed bars.
+    Single-pass jobs pass ``shared=False`` and stay one lazy plan.
+    """
+    features = inputs.feature_rows(spark, data_dir)
+    if shared:
+        features = materialize(spark, features, "feature-panel")
+    return standin_panel_of(features)
 
 
 def merge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual forward volatility beside the two models' predictions."""
-    return standin_panel(spark, data_dir)
+    return standin_panel(spark, data_dir, shared=False)
 
 
 def scored_rows(panel: DataFrame, pred: str = REG) -> DataFrame:
@@ -76,7 +88,7 @@ def regression_metrics_of(panel: DataFrame) -> DataFrame:
 
 def regression_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and R-squared per model."""
-    return regression_metrics_of(standin_panel(spark, data_dir))
+    return regression_metrics_of(standin_panel(spark, data_dir, shared=False))
 
 
 def prediction_errors_of(panel: DataFrame) -> DataFrame:
@@ -91,7 +103,7 @@ def prediction_errors_of(panel: DataFrame) -> DataFrame:
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row residuals, absolute errors and the gap between the models."""
-    return prediction_errors_of(standin_panel(spark, data_dir))
+    return prediction_errors_of(standin_panel(spark, data_dir, shared=False))
 
 
 def fit_summary_of(panel: DataFrame) -> DataFrame:
@@ -108,7 +120,7 @@ def fit_summary_of(panel: DataFrame) -> DataFrame:
 
 def fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error, bias and correlation per model."""
-    return fit_summary_of(standin_panel(spark, data_dir))
+    return fit_summary_of(standin_panel(spark, data_dir, shared=False))
 
 
 def error_by_date_of(panel: DataFrame) -> DataFrame:
@@ -120,7 +132,7 @@ def error_by_date_of(panel: DataFrame) -> DataFrame:
 
 def error_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean actual, prediction and absolute error."""
-    return error_by_date_of(standin_panel(spark, data_dir))
+    return error_by_date_of(standin_panel(spark, data_dir, shared=False))
 
 
 def error_by_symbol_of(panel: DataFrame) -> DataFrame:
@@ -135,7 +147,7 @@ def error_by_symbol_of(panel: DataFrame) -> DataFrame:
 
 def error_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error per stock for each model."""
-    return error_by_symbol_of(standin_panel(spark, data_dir))
+    return error_by_symbol_of(standin_panel(spark, data_dir, shared=False))
 
 
 def ranked_top(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
@@ -226,7 +238,7 @@ def prediction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_trendline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of prediction (y) on actual (x) over all rows."""
-    rows = scored_rows(standin_panel(spark, data_dir))
+    rows = scored_rows(standin_panel(spark, data_dir, shared=False))
     x, y = ACTUAL, REG
     n = F.count(F.lit(1))
     var_x = F.when(n >= 2, F.var_pop(x))
@@ -263,7 +275,7 @@ def top_risk(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def enrich_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction rows with name, traded amount and liquidity rank attached."""
-    rows = scored_rows(standin_panel(spark, data_dir)).join(
+    rows = scored_rows(standin_panel(spark, data_dir, shared=False)).join(
         F.broadcast(_universe_values(spark, data_dir)), "ts_code", "left")
     return rows.select("ts_code", "trade_date", ACTUAL, REG, "sec_name", "turnover_amount", "liquidity_rank")
 
@@ -371,7 +383,7 @@ def stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tradable stocks with rank, model coverage and a display label."""
     spot = inputs.spot_lookup(spark, data_dir)
     members = inputs.universe(spark, data_dir).select("ts_code", "liquidity_rank", "universe_date")
-    covered = standin_panel(spark, data_dir).select("ts_code").distinct().withColumn("_cov", F.lit(True))
+    covered = standin_panel(spark, data_dir, shared=False).select("ts_code").distinct().withColumn("_cov", F.lit(True))
     rows = spot.join(F.broadcast(members), "ts_code", "left").join(covered, "ts_code", "left")
     is_cov = F.coalesce(F.col("_cov"), F.lit(False))
     status = F.when(is_cov, "Covered").otherwise("Live Fetch")
@@ -410,7 +422,7 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 2000, seed: int = 4
     input give the same rows however the input is partitioned; the top-n is
     a bounded heap per partition.
     """
-    panel = standin_panel(spark, data_dir)
+    panel = standin_panel(spark, data_dir, shared=False)
     key = F.xxhash64(F.lit(seed), F.col("ts_code"), F.col("trade_date"))
     return panel.orderBy(key, "ts_code", "trade_date").limit(n).select(*PANEL_COLUMNS)
 
@@ -418,7 +430,8 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 2000, seed: int = 4
 # Fold and model comparisons -------------------------------------------------
 
 def _gated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = inputs.feature_rows(spark, data_dir)
+    # Stored once: the gate and the complete cases both read it.
+    panel = materialize(spark, inputs.feature_rows(spark, data_dir), "feature-panel")
     return complete_cases(panel, kept_features(coverage_table(panel)))
 
 

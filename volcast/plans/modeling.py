@@ -35,8 +35,11 @@ def coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete cases of the feature panel under the coverage gate."""
-    panel = inputs.feature_rows(spark, data_dir)
+    """Complete cases of the feature panel under the coverage gate.
+
+    The panel is stored once, since the gate and the complete cases both read it.
+    """
+    panel = materialize(spark, inputs.feature_rows(spark, data_dir), "feature-panel")
     return complete_cases(panel, kept_features(gate_table(panel)))
 
 
@@ -90,7 +93,7 @@ def coverage_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete-case model rows with the number of kept features."""
-    panel = inputs.feature_rows(spark, data_dir)
+    panel = materialize(spark, inputs.feature_rows(spark, data_dir), "feature-panel")
     features = kept_features(gate_table(panel))
     return complete_cases(panel, features).select(
         "ts_code", "trade_date", LABEL, F.lit(len(features)).cast("int").alias("kept_count"))
@@ -119,7 +122,7 @@ def walk_forward_folds(spark: SparkSession, data_dir: str, min_train: int = 60,
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean, population deviation and scale of each kept feature."""
-    panel = inputs.feature_rows(spark, data_dir)
+    panel = materialize(spark, inputs.feature_rows(spark, data_dir), "feature-panel")
     features = kept_features(gate_table(panel))
     rows = complete_cases(panel, features)
     labels = holdout_labels(date_calendar(rows))

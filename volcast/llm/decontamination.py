@@ -56,22 +56,26 @@ class Templates(dict):
         return value
 
 
-def template_windows(text: bytes, known: Templates) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+def template_windows(text: bytes, known: Templates) -> tuple[list[np.ndarray], np.ndarray, list[bytes]]:
     """Hashes of a text's template windows, which of its words are placeholders, and its words.
 
-    A capitalised word inside a sentence counts as a name.  Windows that are
-    placeholders by half or more say too little and get the hash 0.
+    A capitalised word inside a sentence counts as a name.  As copies may
+    change case, a second template keeps names as lower-case words.  Windows
+    that are placeholders by half or more say too little and get the hash 0.
     """
     words = text.split()
     coded = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     starts = np.append(True, (coded[:-1] & ENDS) > 0)[:len(coded)]
     names = ((coded & CAPITAL) > 0) & ~starts
-    slots = names | ((coded & SLOT) > 0)
-    found = windows(np.where(names, _NAME, coded & ~_FLAGS), WIDTH)
-    if len(found):
-        filled = np.append(0, np.cumsum(slots))
-        found[2 * (filled[WIDTH:] - filled[:-WIDTH]) >= WIDTH] = 0
-    return found, slots, words
+    values = (coded & SLOT) > 0
+    both = []
+    for form, slots in ((np.where(names, _NAME, coded & ~_FLAGS), names | values), (coded & ~_FLAGS, values)):
+        found = windows(form, WIDTH)
+        if len(found):
+            filled = np.append(0, np.cumsum(slots))
+            found[2 * (filled[WIDTH:] - filled[:-WIDTH]) >= WIDTH] = 0
+        both.append(found)
+    return both, names | values, words
 
 
 def _window_rows(table: DataFrame, key: str, allowed: np.ndarray | None = None) -> DataFrame:
@@ -87,14 +91,16 @@ def _window_rows(table: DataFrame, key: str, allowed: np.ndarray | None = None)
         for batch in batches:
             out = [[], [], [], []]
             for who, text in zip(batch[key].to_pylist(), as_bytes(batch["text"]), strict=True):
-                found, slots, words = template_windows(text, known)
-                keep = found != 0
-                if marks is not None:
-                    keep &= marks[(found >> shift).astype(np.int64)]
-                for at in np.flatnonzero(keep).tolist():
-                    held = [words[at + k].decode(errors="replace").strip(".,;:!?") for k in np.flatnonzero(slots[at:at + WIDTH])]
-                    for column, value in zip(out, (who, int(found[at]) - (1 << 63), at, held), strict=True):
-                        column.append(value)
+                both, slots, words = template_windows(text, known)
+                for found in both:
+                    keep = found != 0
+                    if marks is not None:
+                        keep &= marks[(found >> shift).astype(np.int64)]
+                    for at in np.flatnonzero(keep).tolist():
+                        held = [words[at + k].decode(errors="replace").strip(".,;:!?").lower()
+                                for k in np.flatnonzero(slots[at:at + WIDTH])]
+                        for column, value in zip(out, (who, int(found[at]) - (1 << 63), at, held), strict=True):
+                            column.append(value)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(out, (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string())), strict=True)],
                 [key, "window", "at", "held"])

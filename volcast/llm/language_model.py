@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from volcast.llm.text import as_bytes, hash_words
 from volcast.session import materialize
 
-ORDER = 5
-BITS = 12
+ORDER = 6
+BITS = 10
 START, END, RARE, FIRST = 1, 2, 3, 4
 #: Log-probability of one certain character among all those the alphabet leaves out.
 LOG_ANY = -math.log10(0x110000)
@@ -162,7 +162,7 @@ class Automaton(dict):
         return total
 
 
-def score_texts(docs: DataFrame, training: str, min_share: float = 2e-6, block_bytes: int = 16 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, training: str, min_share: float = 1e-6, block_bytes: int = 16 << 20) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text; null: empty).
 
     ``training`` is a condition on doc_id that picks the texts to learn from.

@@ -47,18 +47,27 @@ def ngram_slots(text: bytes) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.int32)
 
 
-def fit_toxicity(texts: list[bytes], toxic: np.ndarray, keep: float = 1.5, min_texts: int = 3,
-                 penalty: float = 1e-3, steps: int = 300) -> ToxicityModel:
+def distinct_slots(text: bytes, last: np.ndarray) -> np.ndarray:
+    """Each slot of a text's n-grams once; ``last`` is working space with a place for every slot."""
+    slots = ngram_slots(text)
+    places = np.arange(len(slots), dtype=np.int32)
+    last[slots] = places  # of the places that share a slot, one is left
+    return slots[last[slots] == places]
+
+
+def fit_toxicity(texts: list[bytes], toxic: np.ndarray, keep: float = 2.5, min_texts: int = 8,
+                 penalty: float = 0.1, balance: float = 1.0, steps: int = 300) -> ToxicityModel:
     """Fit the classifier on texts marked 1 (toxic) or 0.
 
     Only n-grams in at least ``min_texts`` texts whose log-count ratio is
-    beyond ``keep`` either way become features.  With one class only, every
-    score is that class's share, smoothed.
+    beyond ``keep`` either way become features.  ``balance`` moves the weight
+    of the rarer class from its share (0) to one half of all (1).  With one
+    class only, every score is that class's share, smoothed.
     """
     toxic = np.asarray(toxic, float)
-    seen = np.zeros((2, 1 << SLOT_BITS))
+    seen, last = np.zeros((2, 1 << SLOT_BITS)), np.zeros(1 << SLOT_BITS, np.int32)
     for text, mark in zip(texts, toxic, strict=True):
-        seen[int(mark), np.unique(ngram_slots(text))] += 1
+        seen[int(mark), distinct_slots(text, last)] += 1
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     prior = float(np.log(share / (1 - share)))
     if not 0 < toxic.sum() < len(toxic):
@@ -67,7 +76,7 @@ def fit_toxicity(texts: list[bytes], toxic: np.ndarray, keep: float = 1.5, min_t
     ratio[(seen.sum(0) < min_texts) | (np.abs(ratio) < keep)] = 0
     rows, columns = [], []
     for k, text in enumerate(texts):
-        slots = np.unique(ngram_slots(text))
+        slots = distinct_slots(text, last)
         slots = slots[ratio[slots] != 0]
         rows.append(np.full(len(slots), k))
         columns.append(slots)
@@ -77,10 +86,12 @@ def fit_toxicity(texts: list[bytes], toxic: np.ndarray, keep: float = 1.5, min_t
     length = np.sqrt(np.maximum(1, np.bincount(rows, values[columns] ** 2, len(texts)))).mean()
     values = values / length
     weights, bias = np.zeros(len(used)), prior
+    parts = np.where(toxic == 1, toxic.mean(), 1 - toxic.mean()) ** -balance
+    parts = parts / parts.sum()
     first, second = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, steps + 1):  # Adam on the whole sample: few steps, no learning-rate search
         margin = bias + np.bincount(rows, (weights * values)[columns], len(texts))
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) / len(texts)
+        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) * parts
         slope = np.append(np.bincount(columns, error[rows], len(used)) * values + penalty * weights / len(texts), error.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         move = 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-9)
@@ -90,7 +101,7 @@ def fit_toxicity(texts: list[bytes], toxic: np.ndarray, keep: float = 1.5, min_t
     return ToxicityModel(full, float(bias))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     The bound keeps the sample small enough to broadcast and to fit in one
@@ -121,10 +132,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
         for batch in batches:
             margins = []
             for text in as_bytes(batch["text"]):
-                slots = ngram_slots(text)
-                places = np.arange(len(slots), dtype=np.int32)
-                last[slots] = places  # one place wins for each slot, so each n-gram counts once
-                margins.append(bias + float(weights[slots[last[slots] == places]].sum(dtype=float)))
+                margins.append(bias + float(weights[distinct_slots(text, last)].sum(dtype=float)))
             scores = 1 / (1 + np.exp(-np.clip(np.array(margins, float), -700, 700)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, column])
 

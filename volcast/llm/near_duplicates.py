@@ -26,6 +26,7 @@ from volcast.llm.text import as_bytes, shingles
 from volcast.session import materialize
 
 SLOT_BITS = 20
+MARK_BITS = 2048
 PERCENT = 75
 
 
@@ -38,6 +39,16 @@ def _set_id(tokens: np.ndarray) -> int:
     return xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
 
 
+def _marks(tokens: np.ndarray) -> bytes:
+    """One bit for each hash slot with an odd number of tokens.
+
+    Two sets differ in at least as many tokens as their marks in bits, which
+    rules out most pairs without their tokens.
+    """
+    counts = np.bincount((tokens >> np.uint64(17)).astype(np.int64) % MARK_BITS, minlength=MARK_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 def token_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """How often tokens occur over all documents, counted in a fixed number of hash slots.
 
@@ -67,41 +78,66 @@ def token_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set's id, size and first tokens with the rare ones first."""
+    """Per document its set's id, size, marks and first tokens with the rare ones first."""
     shared = docs.sparkSession.sparkContext.broadcast(token_frequencies(docs, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = shared.value
         for batch in batches:
-            ids, sizes, firsts = [], [], []
+            ids, sizes, marks, firsts = [], [], [], []
             for text in as_bytes(batch["text"]):
                 tokens = shingles(text, width)
                 counts = often[(tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
                 first = tokens[np.argsort(counts, kind="stable")[:prefix_length(len(tokens))]]
                 ids.append(_set_id(tokens))
                 sizes.append(len(tokens))
+                marks.append(np.frombuffer(_marks(tokens), np.int64))
                 firsts.append(first.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()),
-                 pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "set_id", "size", "first"])
+                 pa.array(marks, pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int64()))],
+                ["doc_id", "set_id", "size", "marks", "first"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, set_id long, size int, first array<long>")
+        describe, "doc_id long, set_id long, size int, marks array<long>, first array<long>")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The tokens of the ``wanted`` sets (doc_id, set_id) in ascending order."""
+    """The tokens of the ``wanted`` sets (doc_id, set_id) in ascending order.
+
+    Texts are not moved: a table of fixed size marks the hash slots of the
+    wanted documents, only texts in marked slots are read again, and a join
+    on the exact ids follows.
+    """
+    chosen = np.zeros(1 << SLOT_BITS, bool)
+    slot = F.pmod(F.col("doc_id"), F.lit(1 << SLOT_BITS)).cast("int")
+    chosen[[row[0] for row in wanted.select(slot).distinct().toLocalIterator()]] = True
+    shared = docs.sparkSession.sparkContext.broadcast(chosen)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(text, width) for text in as_bytes(batch["text"])]
-            yield pa.RecordBatch.from_arrays(
-                [batch["set_id"], pa.array([_set_id(x) == k for x, k in zip(found, batch["set_id"].to_pylist(), strict=True)], pa.bool_()),
-                 pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["set_id", "same", "tokens"])
+        seen: set[int] = set()
+        for whole in batches:
+            keys = whole["doc_id"].fill_null(0).to_numpy() % (1 << SLOT_BITS)
+            batch, ids, found = whole.filter(pa.array(shared.value[keys])), [], []
+            for text in as_bytes(batch["text"]):
+                one = shingles(text, width)
+                if len(one) and (key := _set_id(one)) not in seen:
+                    seen.add(key)
+                    ids.append(key)
+                    found.append(one.view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                                             ["set_id", "tokens"])
+
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokens, "set_id long, tokens array<long>")
+    return found.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
-    found = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-    return (found.select("set_id", "text").mapInArrow(tokens, "set_id long, same boolean, tokens array<long>")
-            .where("same").drop("same").dropDuplicates(["set_id"]))
+
+def _worth_comparing(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets can't be told apart by their marks."""
+    both = (pairs.join(marks.select(F.col("set_id").alias("a"), F.col("size").alias("m"), F.col("marks").alias("x")), "a")
+            .join(marks.select(F.col("set_id").alias("b"), F.col("size").alias("n"), F.col("marks").alias("y")), "b"))
+    apart = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, k: total + k)
+    return both.where((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("m") + F.col("n"))).select("a", "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -164,18 +200,24 @@ def group_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     filled = described.where("size > 0")
     tokens = filled.select("set_id", "size", "first").dropDuplicates(["set_id"]).select(
         "set_id", "size", F.explode("first").alias("token"))
-    order = Window.partitionBy("token").orderBy("set_id")
-    alone = F.lag("set_id").over(order).isNull() & F.lead("set_id").over(order).isNull()
-    groups = materialize(spark, tokens.withColumn("alone", alone).where("not alone").drop("alone"), "token-groups")
+    order = Window.partitionBy("token").orderBy("size", "set_id")
+    before, after = F.lag("size").over(order), F.lead("size").over(order)  # if any size in the group fits, the next one does
+    fits = (100 * before >= PERCENT * F.col("size")) | (100 * F.col("size") >= PERCENT * after)
+    groups = materialize(spark, tokens.withColumn("fits", fits).where("fits").drop("fits"), "token-groups")
 
     owners = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = owners.join(groups.select("set_id").distinct(), "set_id", "left_semi")
-    sets = materialize(spark, _whole_sets(docs, wanted, width), "token-sets")
+    marks = filled.select("set_id", "size", "marks").dropDuplicates(["set_id"])
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        likely = materialize(spark, _worth_comparing(pairs, marks), "likely-pairs")
+        members = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        sets = materialize(spark, _whole_sets(docs, owners.join(members, "set_id", "left_semi"), width), "token-sets")
+        return materialize(spark, _similar(likely, sets), "links")
+
     tried = materialize(spark, _pivot_pairs(groups), "pivot-pairs")
-    links = materialize(spark, _similar(tried, sets), "pivot-links")
+    links = linked(tried)
     labels = connected_components(links, "label")
-    rest = _pairs_across(groups, labels).join(tried, ["a", "b"], "left_anti")
-    links = links.union(materialize(spark, _similar(rest, sets), "other-links"))
+    links = links.union(linked(_pairs_across(groups, labels).join(tried, ["a", "b"], "left_anti")))
     labels = connected_components(links, "label")
 
     named = owners.join(labels, owners["set_id"] == labels["a"], "left").select(

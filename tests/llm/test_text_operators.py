@@ -228,7 +228,7 @@ def test_automaton_is_a_distribution(make_docs):
     letters = [c for c in model.arcs if c >> language_model.BITS == 0]
     for context in [0, *model.backoff]:
         assert sum(10 ** model._log(context, c) for c in letters) == pytest.approx(1, abs=1e-6)
-    known, strange = (model.score(language_model._encode(x, codes)) for x in (b"cadabra bra", b"rbadaca arb"))
+    known, strange = (model.score(x, codes) for x in (b"cadabra bra", b"rbadaca arb"))
     assert known > strange
 
 

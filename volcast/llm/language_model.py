@@ -109,6 +109,7 @@ class Automaton(dict):
 
     def __init__(self, counts: list[tuple[int, int]]):
         super().__init__()
+        self.words: dict[tuple[int, bytes], tuple[int, float]] = {}
         grams = dict(counts)
         after: dict[int, list[tuple[int, int]]] = {}
         low = (1 << BITS) - 1
@@ -152,14 +153,30 @@ class Automaton(dict):
         self[key] = move = (state << BITS, self._log(context, code))
         return move
 
-    def score(self, codes: np.ndarray) -> float:
-        """The log10 probability of an encoded text, read once from left to right."""
-        state = START << BITS if START in self.backoff else 0
-        total = LOG_ANY * int((codes == RARE).sum())
-        for code in codes[1:].tolist():
+    def _read(self, state: int, characters: str, codes: np.ndarray) -> tuple[int, float]:
+        total = 0.0
+        for character in characters:
+            code = int(codes[ord(character)])
             state, cost = self[state | code]
-            total += cost
-        return total
+            total += cost + LOG_ANY * (code == RARE)
+        return state, total
+
+    def score(self, text: bytes, codes: np.ndarray) -> float:
+        """The log10 probability of a text, read once from left to right.
+
+        What a word does to a state is remembered, so common words cost one step.
+        """
+        state, total, known, lead = START << BITS if START in self.backoff else 0, 0.0, self.words, ""
+        for word in text.lower().split():
+            move = known.get((state, word))
+            if move is None:
+                if len(known) > 400_000:
+                    known.clear()
+                move = self._read(state, lead + word.decode(errors="replace"), codes)
+                if lead:
+                    known[state, word] = move
+            state, total, lead = move[0], total + move[1], " "
+        return total + self[state | END][1]
 
 
 def score_texts(docs: DataFrame, training: str, min_share: float = 1e-6, block_bytes: int = 16 << 20) -> DataFrame:
@@ -212,7 +229,7 @@ def score_texts(docs: DataFrame, training: str, min_share: float = 1e-6, block_b
             n = np.fromiter((known[x] for x in found), float, len(found))
             n = np.append(n, ends)
             rows.append((len(n), int((n > 0).sum()), float(np.log10(n + 0.5).sum() - floor * len(n)),
-                         automaton.score(_encode(text, codes))))
+                         automaton.score(text, codes)))
         n_tokens, n_known, base, own = zip(*rows, strict=True)
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": pa.array([not x for x in texts["learn"].to_pylist()]),

@@ -57,7 +57,7 @@ def fold_starts(calendar: DataFrame, min_train: int = 60, test_window: int = 10,
     last_start = F.col("n_dates") - test_window
     starts = F.when(last_start >= min_train, F.sequence(F.lit(min_train), last_start, F.lit(step))).otherwise(
         F.raise_error(F.lit("no walk-forward fold fits the calendar")).cast("array<int>"))
-    one = calendar.select("n_dates").limit(1)
+    one = calendar.agg(F.coalesce(F.max("n_dates"), F.lit(0)).alias("n_dates"))  # one row also without dates
     folds = one.select(F.explode(starts).alias("test_start_pos"))
     return folds.select(
         ((F.col("test_start_pos") - min_train) / step + 1).cast("int").alias("fold_id"),

@@ -57,16 +57,14 @@ def standin_panel_of(features: DataFrame) -> DataFrame:
 def standin_panel(spark: SparkSession, data_dir: str, shared: bool = True) -> DataFrame:
     """The prediction panel over one data folder.
 
-    ``shared`` stores the feature panel once as Parquet under the checkpoint
-    folder, for jobs that read the panel in several branches (latest date
+    ``shared`` stores the panel's five columns once as Parquet under the
+    checkpoint folder, for jobs that read the panel in several branches (latest date
     and rows, cut-offs and screens, two top-k lists); each branch then reads
     the stored columns instead of rebuilding features from the landed bars.
     Single-pass jobs pass ``shared=False`` and stay one lazy plan.
     """
-    features = inputs.feature_rows(spark, data_dir)
-    if shared:
-        features = materialize(spark, features, "feature-panel")
-    return standin_panel_of(features)
+    panel = standin_panel_of(inputs.feature_rows(spark, data_dir))
+    return materialize(spark, panel, "prediction-panel") if shared else panel
 
 
 def merge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

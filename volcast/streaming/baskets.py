@@ -57,7 +57,7 @@ def apply_edit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, st: E
         return 0
     order = F.struct("requested_at", "edit_id")
     snapshots = _before(read_store(spark, f"{st.state}/registry"), batch_id)
-    last = None if snapshots is None else snapshots.agg(F.max("batch")).first()[0]
+    last = None if snapshots is None or logged is None else logged.agg(F.max("batch")).first()[0]
     in_order = False
     if logged is not None and last is not None:
         newest_logged = logged.agg(F.max(order)).first()[0]
@@ -110,5 +110,5 @@ def current_registry(spark: SparkSession, st: EditStreamState) -> DataFrame:
         base = spark.read.schema(SCHEMAS["basket_registry"]).parquet(st.base_registry)
         empty = spark.createDataFrame([], SCHEMAS["basket_edits"])
         return apply_edits(base, empty)[0].select(*MEMBER_COLUMNS)
-    last = snapshots.agg(F.max("batch")).first()[0]
+    last = read_store(spark, f"{st.state}/log").agg(F.max("batch")).first()[0]  # its snapshot may hold no basket
     return snapshots.where(F.col("batch") == last).select(*MEMBER_COLUMNS)

@@ -6,8 +6,9 @@ first order, rare tokens first, whose groups stay small, and must then pass
 the same test under two more orders before their overlap is counted.
 
 A group of near copies is not compared pair by pair.  Each group first links
-its members to a few pivots; after that only pairs from different components
-are left to compare, and all of those are.
+its members to two pivots, one of them the set with the most common tokens,
+which is usually the text that the others were copied from.  After that only
+pairs from different components are left to compare, and all of those are.
 """
 
 from __future__ import annotations
@@ -78,28 +79,33 @@ def token_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set's id, size, marks and first tokens with the rare ones first."""
+    """Per document its set's id, size, marks and first tokens with the rare ones first.
+
+    ``common`` is the mean log frequency of all its tokens.  Edits bring in
+    rare tokens, so of several near copies the original has the highest.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(token_frequencies(docs, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = shared.value
         for batch in batches:
-            ids, sizes, marks, firsts = [], [], [], []
+            ids, sizes, common, marks, firsts = [], [], [], [], []
             for text in as_bytes(batch["text"]):
                 tokens = shingles(text, width)
                 counts = often[(tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
                 first = tokens[np.argsort(counts, kind="stable")[:prefix_length(len(tokens))]]
                 ids.append(_set_id(tokens))
                 sizes.append(len(tokens))
+                common.append(float(np.log1p(counts).mean()) if len(tokens) else 0.0)
                 marks.append(np.frombuffer(_marks(tokens), np.int64))
                 firsts.append(first.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()),
+                [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(common, pa.float64()),
                  pa.array(marks, pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int64()))],
-                ["doc_id", "set_id", "size", "marks", "first"])
+                ["doc_id", "set_id", "size", "common", "marks", "first"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, set_id long, size int, marks array<long>, first array<long>")
+        describe, "doc_id long, set_id long, size int, common double, marks array<long>, first array<long>")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -159,31 +165,38 @@ def _sizes_fit(one: str, other: str) -> Column:
     return (100 * F.col(one) >= PERCENT * F.col(other)) & (100 * F.col(other) >= PERCENT * F.col(one))
 
 
+def _can_overlap(size: str, place: str, other_size: str, other_place: str) -> Column:
+    """Whether two sets are similar enough if no token before these places is in both."""
+    rest = F.least(F.col(size) - F.col(place), F.col(other_size) - F.col(other_place))
+    return (100 + PERCENT) * rest >= PERCENT * (F.col(size) + F.col(other_size))
+
+
 def _pivot_pairs(groups: DataFrame) -> DataFrame:
-    """Each member of a token's group with the group's first member under two orders."""
-    found = None
-    for order in (F.col("set_id"), F.xxhash64("set_id")):
-        pivot = F.first(F.struct("set_id", "size")).over(
-            Window.partitionBy("token").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        pairs = groups.select(F.col("set_id").alias("u"), "size", pivot.alias("p")).where("u <> p.set_id")
-        pairs = pairs.withColumn("other", F.col("p.size")).where(_sizes_fit("size", "other"))
-        pairs = pairs.select(F.greatest("u", "p.set_id").alias("a"), F.least("u", "p.set_id").alias("b"))
-        found = pairs if found is None else found.union(pairs)
-    return found.distinct()
+    """Each member of a token's group with the group's pivots: its most common set and one by hash."""
+    pivots = groups.groupBy("token").agg(*[
+        F.max(F.struct(order.alias("order"), "set_id", "size")).alias(name)
+        for name, order in (("original", F.col("common")), ("other", F.xxhash64("set_id")))])
+    pivots = pivots.select("token", F.explode(F.array_distinct(F.array(
+        *[F.struct(F.col(f"{name}.set_id").alias("set_id"), F.col(f"{name}.size").alias("size"))
+          for name in ("original", "other")]))).alias("p"))
+    pairs = groups.join(pivots, "token").where("set_id <> p.set_id").withColumn("other", F.col("p.size"))
+    return pairs.where(_sizes_fit("size", "other")).select(
+        F.greatest("set_id", "p.set_id").alias("a"), F.least("set_id", "p.set_id").alias("b")).distinct()
 
 
 def _pairs_across(groups: DataFrame, labels: DataFrame) -> DataFrame:
     """All pairs within a token's group whose members are in different components."""
     marked = (groups.join(labels, groups["set_id"] == labels["a"], "left")
-              .select("token", "set_id", "size", F.coalesce("label", "set_id").alias("label")))
+              .select("token", "set_id", "size", "place", F.coalesce("label", "set_id").alias("label")))
     counts = marked.groupBy("token", "label").agg(F.count("*").alias("n"))
     mixed = counts.groupBy("token").agg(F.max_by("label", F.struct("n", "label")).alias("main"),
                                         F.count("*").alias("parts")).where("parts > 1").select("token", "main")
     members = marked.join(mixed, "token")
-    others = members.where("label <> main").select("token", F.col("set_id").alias("u"), F.col("size").alias("u_size"),
-                                                   F.col("label").alias("u_label"))
+    others = members.where("label <> main").select("token", *[
+        F.col(name).alias(new) for name, new in (("set_id", "u"), ("size", "u_size"), ("place", "u_place"), ("label", "u_label"))])
     once = (F.col("label") == F.col("main")) | (F.col("u") < F.col("set_id"))
-    pairs = others.join(members, "token").where((F.col("u_label") != F.col("label")) & once & _sizes_fit("u_size", "size"))
+    pairs = others.join(members, "token").where((F.col("u_label") != F.col("label")) & once & _sizes_fit("u_size", "size")
+                                                & _can_overlap("u_size", "u_place", "size", "place"))
     return pairs.select(F.greatest("u", "set_id").alias("a"), F.least("u", "set_id").alias("b")).distinct()
 
 
@@ -198,8 +211,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     spark = docs.sparkSession
     described = materialize(spark, document_sets(docs, width), "document-sets")
     filled = described.where("size > 0")
-    tokens = filled.select("set_id", "size", "first").dropDuplicates(["set_id"]).select(
-        "set_id", "size", F.explode("first").alias("token"))
+    tokens = filled.select("set_id", "size", "common", "first").dropDuplicates(["set_id"]).select(
+        "set_id", "size", "common", F.posexplode("first").alias("place", "token"))
     order = Window.partitionBy("token").orderBy("size", "set_id")
     before, after = F.lag("size").over(order), F.lead("size").over(order)  # if any size in the group fits, the next one does
     fits = (100 * before >= PERCENT * F.col("size")) | (100 * F.col("size") >= PERCENT * after)

@@ -13,6 +13,7 @@ from volcast.operators import boosting, linear
 from volcast.operators.boosting import BoostedSetting
 from volcast.plans import boosted, export, inputs, modeling
 from volcast.session import scratch_path
+from volcast.sources import store
 from volcast.sources.store import read_store, replace_keys
 
 SMALL_GRID = [BoostedSetting(1, 0.1, 2, 4, 20, 0.0), BoostedSetting(2, 0.1, 3, 6, 10, 1.0)]
@@ -73,15 +74,38 @@ def test_fit_partitions_are_bounded():
 def test_replace_keys_rewrites_only_changed_keys(spark):
     path = scratch_path(spark, "test-store")
     first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], "ts_code string, v int")
-    assert replace_keys(spark, path, first, first, buckets=2) > 0
+    assert replace_keys(spark, path, first, first, rows_per_bucket=2) > 0
     update = spark.createDataFrame([("a", 10), ("d", 5)], "ts_code string, v int")
-    replace_keys(spark, path, update, update, buckets=2)
+    replace_keys(spark, path, update, update, rows_per_bucket=2)
     rows = sorted((r["ts_code"], r["v"]) for r in read_store(spark, path).collect())
     assert rows == [("a", 10), ("b", 3), ("c", 4), ("d", 5)]
     # The same update again changes nothing; no keys means no write.
-    replace_keys(spark, path, update, update, buckets=2)
+    replace_keys(spark, path, update, update, rows_per_bucket=2)
     assert read_store(spark, path).count() == 4
-    assert replace_keys(spark, path, update.limit(0), update.limit(0), buckets=2) == 0
+    assert replace_keys(spark, path, update.limit(0), update.limit(0), rows_per_bucket=2) == 0
+
+
+def test_store_grows_deletes_and_survives_a_stop_before_the_switch(spark, monkeypatch):
+    path = scratch_path(spark, "test-store")
+    rows = spark.range(40).selectExpr("concat('s', id) as ts_code", "id as v")
+    replace_keys(spark, path, rows.limit(3), rows.limit(3), rows_per_bucket=5)
+    assert {part["buckets"] for part in store.current_version(spark, path)} == {1}
+    replace_keys(spark, path, rows, rows, rows_per_bucket=5)
+    assert {part["buckets"] for part in store.current_version(spark, path)} == {16}
+    update = rows.where("v < 2").selectExpr("ts_code", "v + 100 as v")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_switch", stop)
+        with pytest.raises(RuntimeError):
+            replace_keys(spark, path, update, update, rows_per_bucket=5)
+    assert sorted(r["v"] for r in read_store(spark, path).collect()) == list(range(40))
+    replace_keys(spark, path, update, update, rows_per_bucket=5)
+    assert sorted(r["v"] for r in read_store(spark, path).collect()) == [*range(2, 40), 100, 101]
+    replace_keys(spark, path, rows, rows.limit(0), rows_per_bucket=5)
+    assert read_store(spark, path) is None
 
 
 def test_feature_panel_csv_round_trip(spark, small_dir):

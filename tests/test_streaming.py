@@ -21,7 +21,7 @@ def test_bar_stream_in_chunks_with_newest_files_first(spark, small_dir, scratch)
     bars = read_table(spark, small_dir, "price_bars")
     files = sorted(r[0] for r in bars.select("source_file").distinct().collect())
     tables = BarStreamTables(panel=f"{scratch}/panel", checkpoint=f"{scratch}/ckpt",
-                             latest_volatility=f"{scratch}/latest", buckets=4)
+                             latest_volatility=f"{scratch}/latest", rows_per_bucket=500)
     # Files arrive in reverse name order, three at a time, each run of the stream a restart.
     for i in range(0, len(files), 3):
         chunk = list(reversed(files))[i:i + 3]
@@ -39,7 +39,7 @@ def test_newer_run_replaces_history_and_older_run_is_ignored(spark, small_dir, s
     own = bars.where(F.col("ts_code") == symbol)
     newest = own.agg(F.max("run_date")).first()[0]
     current = own.where(F.col("run_date") == newest)
-    tables = BarStreamTables(panel=f"{scratch}/panel", checkpoint=f"{scratch}/ckpt", buckets=4)
+    tables = BarStreamTables(panel=f"{scratch}/panel", checkpoint=f"{scratch}/ckpt", rows_per_bucket=500)
     current.write.parquet(f"{scratch}/landing/a")
     run_bar_stream(spark, f"{scratch}/landing", tables)
     # Made-up refetch: a later run restating every close, and a late file of an earlier run.

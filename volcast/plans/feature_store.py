@@ -9,6 +9,7 @@ from volcast.operators.features import FLOW_FEATURES, MACRO_FEATURES, PRICE_FEAT
 from volcast.operators.targets import add_targets
 from volcast.plans import inputs
 from volcast.sources.bars import clean_price_bars
+from volcast.sources.store import read_store, replace_keys
 from volcast.sources.tables import read_table
 
 
@@ -110,20 +111,18 @@ def landed_signatures(bars: DataFrame) -> DataFrame:
 
 
 def refresh_feature_panel(spark: SparkSession, bars: DataFrame, flows: DataFrame, macro: DataFrame,
-                          store: str, buckets: int = 64) -> int:
+                          store: str) -> int:
     """Bring the stored feature panel at ``store`` up to date with ``bars``.
 
     ``bars`` is everything landed so far (raw ``price_bars`` rows); ``flows``
     and ``macro`` are the cleaned flow and yield tables.  Only symbols whose
     newest run, its landing time or its row count differ from what the store
     was built from are recomputed, from their own bars, and their rows
-    replace the stored ones bucket by bucket.  Returns the number of symbols
+    replace the stored ones in one step.  Returns the number of symbols
     recomputed: 0 when nothing new has landed, in which case nothing is
-    written.  A stop part-way leaves finished buckets with their new
-    signatures, so the next run recomputes only the rest.
+    written.  A stop part-way leaves the stored panel as it was.
     """
     from volcast.operators.features import build_feature_panel
-    from volcast.sources.store import read_store, replace_keys
 
     landed = landed_signatures(bars)
     stored = read_store(spark, store)
@@ -141,10 +140,10 @@ def refresh_feature_panel(spark: SparkSession, bars: DataFrame, flows: DataFrame
     own_flows = flows.join(symbols, "ts_code", "left_semi")
     rows = build_feature_panel(clean_price_bars(own_bars), own_flows, macro)
     rows = rows.join(changed.select("ts_code", "landed_at", "landed_rows"), "ts_code")
-    replace_keys(spark, store, changed, rows, buckets=buckets)
+    replace_keys(spark, store, changed, rows)
     return count
 
 
 def stored_feature_panel(spark: SparkSession, store: str) -> DataFrame:
     """The stored feature panel without its bookkeeping columns."""
-    return spark.read.parquet(store).drop("bucket", "landed_at", "landed_rows")
+    return read_store(spark, store).drop("landed_at", "landed_rows")

@@ -1,25 +1,31 @@
 """Stored tables updated one symbol group at a time.
 
 The clean panel, the latest-volatility table and the feature store are kept
-as Parquet partitioned by ``bucket``, a hash of ``ts_code`` modulo a fixed
-number of buckets.  An update names the symbols it changes and brings their
-complete new rows; only the buckets holding those symbols are read and
-rewritten (dynamic partition overwrite), so a micro-batch that touches ten
-symbols rewrites at most ten buckets however large the table is.
-
-Every update here is a pure function of the stored rows and the new rows,
-so running it twice (a replayed micro-batch, a job restarted after a stop)
-leaves the table as running it once.
+as Parquet in buckets, by a hash of ``ts_code``.  An update names the symbols
+it changes and brings their complete new rows; only the buckets holding those
+symbols are read and written anew.  The number of buckets doubles as the table
+grows, so a bucket stays small enough for one task.
+
+New buckets go to a new folder under ``data``.  A small table, ``versions``,
+then names the folders that make up the table; its single file appears last.
+A job stopped at any point leaves the table as it was, and running an update
+twice leaves it as running it once.  Folders that the newest version no longer
+names can be removed once no reader uses them.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from volcast.session import materialize
+
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+ROWS_PER_BUCKET = 2_000_000
+VERSIONS = "version long, buckets int, bucket int, folder string, n_rows long"
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -27,8 +33,8 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None when nothing has been written there yet."""
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A plain Parquet table, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
@@ -37,44 +43,74 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def rows_of(spark: SparkSession, path: str, keys: DataFrame, key: str = "ts_code",
-            buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
-    """Stored rows of the given keys, reading only the buckets that hold them.
+def current_version(spark: SparkSession, path: str) -> list[Row]:
+    """One row for each bucket of the newest version; none if nothing was written yet."""
+    versions = read_if_there(spark, f"{path}/versions")
+    if versions is None:
+        return []
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).collect() if newest is not None else []
 
-    The bucket list (at most ``buckets`` numbers) becomes a partition filter,
-    so the scan skips every other bucket's files.
-    """
-    stored = read_store(spark, path)
-    if stored is None:
+
+def _read_buckets(spark: SparkSession, path: str, parts: list[Row]) -> DataFrame | None:
+    folders = [f"{path}/data/{part['folder']}/{BUCKET}={part[BUCKET]}" for part in parts if part["folder"]]
+    return spark.read.parquet(*folders) if folders else None
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None when it has no rows yet."""
+    return _read_buckets(spark, path, current_version(spark, path))
+
+
+def _buckets_of(keys: DataFrame, key: str, buckets: int) -> set[int]:
+    return {row[0] for row in keys.select(bucket_of(F.col(key), buckets)).distinct().collect()}
+
+
+def rows_of(spark: SparkSession, path: str, keys: DataFrame, key: str = "ts_code") -> DataFrame | None:
+    """Stored rows of the given keys, reading only the buckets that hold them; None if there are no such buckets."""
+    parts = current_version(spark, path)
+    if not parts:
         return None
-    touched = [r[0] for r in keys.select(bucket_of(F.col(key), buckets)).distinct().collect()]
-    return stored.where(F.col(BUCKET).isin(touched)).join(keys.select(key).distinct(), key, "left_semi")
+    touched = _buckets_of(keys, key, parts[0]["buckets"])
+    stored = _read_buckets(spark, path, [part for part in parts if part[BUCKET] in touched])
+    return None if stored is None else stored.join(keys.select(key).distinct(), key, "left_semi")
 
 
 def replace_keys(spark: SparkSession, path: str, changed: DataFrame, rows: DataFrame,
-                 key: str = "ts_code", buckets: int = DEFAULT_BUCKETS) -> int:
+                 key: str = "ts_code", rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Replace every stored row of the ``changed`` keys by ``rows``.
 
     ``changed`` has the ``key`` column; ``rows`` holds the complete new rows
-    of those keys.  Rows of other keys in the touched buckets are carried
-    over unchanged.  A bucket left with no rows at all keeps its old files,
-    so a key should not lose every row (no job here deletes a symbol).
-    Returns the number of buckets rewritten; zero means nothing changed and
-    nothing was written.
-
-    The merged buckets are checkpointed before the overwrite, so the write
-    never reads the files it replaces.
+    of those keys, none for keys to delete.  Rows of other keys are carried
+    over unchanged.  Returns the number of buckets written or emptied; zero
+    means nothing changed and nothing was written.
     """
-    keys = changed.select(key).distinct().withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    touched = sorted(r[0] for r in keys.select(BUCKET).distinct().collect())
+    keys = changed.select(key).distinct()
+    parts = current_version(spark, path)
+    new = materialize(spark, rows, "changed-rows")
+    buckets = old = parts[0]["buckets"] if parts else 1
+    total = sum(part["n_rows"] for part in parts) + new.count()
+    while total > buckets * rows_per_bucket:
+        buckets *= 2
+    touched = _buckets_of(keys, key, buckets)
     if not touched:
         return 0
-    new = rows.withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    stored = read_store(spark, path)
+    replaced = [part for part in parts if buckets != old or part[BUCKET] in touched]
+    stored = _read_buckets(spark, path, replaced)
     if stored is not None:
-        kept = stored.where(F.col(BUCKET).isin(touched)).join(keys.select(key), key, "left_anti")
-        new = kept.unionByName(new.select(*kept.columns))
-    merged = new.repartition(BUCKET).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    return len(touched)
+        new = stored.join(keys, key, "left_anti").unionByName(new.select(*stored.columns))
+    folder = f"w{uuid4().hex}"
+    (new.withColumn(BUCKET, bucket_of(F.col(key), buckets)).repartition(BUCKET)
+     .write.partitionBy(BUCKET).parquet(f"{path}/data/{folder}"))
+    _switch(spark, path, [part for part in parts if part not in replaced], folder, buckets, 1 + max(
+        (part["version"] for part in parts), default=0))
+    return len(touched) if buckets == old else buckets
+
+
+def _switch(spark: SparkSession, path: str, kept: list[Row], folder: str, buckets: int, version: int) -> None:
+    """Make ``kept`` buckets and those of the new ``folder`` the table's newest version."""
+    written = spark.read.schema(f"{BUCKET} int").parquet(f"{path}/data/{folder}").groupBy(BUCKET).count().collect()
+    rows = [(version, buckets, part[BUCKET], part["folder"], part["n_rows"]) for part in kept]
+    rows += [(version, buckets, row[BUCKET], folder, row["count"]) for row in written]
+    rows = rows or [(version, buckets, 0, None, 0)]
+    spark.createDataFrame(rows, VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")

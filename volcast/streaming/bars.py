@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from volcast.functions.numeric import nan_to_null, null_if_not_positive
 from volcast.operators.targets import add_targets
 from volcast.sources.bars import CLEAN_PANEL_COLUMNS, newest_run_rows
-from volcast.sources.store import BUCKET, DEFAULT_BUCKETS, replace_keys, rows_of
+from volcast.sources.store import ROWS_PER_BUCKET, read_store, replace_keys, rows_of
 from volcast.sources.tables import BAR_MEASURES, SCHEMAS
 
 STORED_PANEL_COLUMNS = [*CLEAN_PANEL_COLUMNS, "ingested_at", "source_file"]
@@ -41,7 +41,7 @@ class BarStreamTables:
     panel: str
     checkpoint: str
     latest_volatility: str | None = None
-    buckets: int = DEFAULT_BUCKETS
+    rows_per_bucket: int = ROWS_PER_BUCKET
 
 
 def clean_values(bars: DataFrame) -> DataFrame:
@@ -58,17 +58,17 @@ def merge_bar_batch(spark: SparkSession, batch: DataFrame, tables: BarStreamTabl
     """
     symbols = batch.select("ts_code").distinct().checkpoint(eager=True)
     candidates = clean_values(batch).select(*STORED_PANEL_COLUMNS)
-    prior = rows_of(spark, tables.panel, symbols, buckets=tables.buckets)
+    prior = rows_of(spark, tables.panel, symbols)
     if prior is not None:
         candidates = prior.select(*STORED_PANEL_COLUMNS).unionByName(candidates)
     merged = newest_run_rows(candidates, "ts_code", "trade_date", ranking=["run_date", "ingested_at"],
                              carried=["source_file", "ak_symbol", *BAR_MEASURES])
     rewritten = replace_keys(spark, tables.panel, symbols, merged.select(*STORED_PANEL_COLUMNS),
-                             buckets=tables.buckets)
+                             rows_per_bucket=tables.rows_per_bucket)
     if rewritten and tables.latest_volatility:
-        panel = rows_of(spark, tables.panel, symbols, buckets=tables.buckets)
+        panel = rows_of(spark, tables.panel, symbols)
         replace_keys(spark, tables.latest_volatility, symbols, latest_volatility_rows(panel),
-                     buckets=tables.buckets)
+                     rows_per_bucket=tables.rows_per_bucket)
     return rewritten
 
 
@@ -113,8 +113,8 @@ def run_bar_stream(spark: SparkSession, landing: str, tables: BarStreamTables,
 
 def stored_panel(spark: SparkSession, tables: BarStreamTables) -> DataFrame:
     """The clean panel as the stream keeps it, in the batch ingest's columns."""
-    return spark.read.parquet(tables.panel).select(*CLEAN_PANEL_COLUMNS)
+    return read_store(spark, tables.panel).select(*CLEAN_PANEL_COLUMNS)
 
 
 def stored_latest_volatility(spark: SparkSession, tables: BarStreamTables) -> DataFrame:
-    return spark.read.parquet(tables.latest_volatility).drop(BUCKET).select(*LATEST_VOL_COLUMNS)
+    return read_store(spark, tables.latest_volatility).select(*LATEST_VOL_COLUMNS)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from volcast.operators.baskets import apply_edits, members_to_registry
-from volcast.sources.store import read_store
+from volcast.sources.store import read_if_there
 from volcast.sources.tables import SCHEMAS
 
 EDIT_COLUMNS = [f.name for f in SCHEMAS["basket_edits"].fields]
@@ -48,7 +48,7 @@ def _before(df: DataFrame | None, batch_id: int) -> DataFrame | None:
 
 def apply_edit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, st: EditStreamState) -> int:
     """Apply one micro-batch of edit deliveries; returns the number of new edits."""
-    logged = _before(read_store(spark, f"{st.state}/log"), batch_id)
+    logged = _before(read_if_there(spark, f"{st.state}/log"), batch_id)
     fresh = batch.select(*EDIT_COLUMNS).dropDuplicates(["edit_id"])
     if logged is not None:
         fresh = fresh.join(logged.select("edit_id"), "edit_id", "left_anti")
@@ -56,7 +56,7 @@ def apply_edit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, st: E
     if fresh.isEmpty():
         return 0
     order = F.struct("requested_at", "edit_id")
-    snapshots = _before(read_store(spark, f"{st.state}/registry"), batch_id)
+    snapshots = _before(read_if_there(spark, f"{st.state}/registry"), batch_id)
     last = None if snapshots is None or logged is None else logged.agg(F.max("batch")).first()[0]
     in_order = False
     if logged is not None and last is not None:
@@ -105,10 +105,10 @@ def current_registry(spark: SparkSession, st: EditStreamState) -> DataFrame:
     Before any edit has been applied it is the base registry, cleaned the
     same way.
     """
-    snapshots = read_store(spark, f"{st.state}/registry")
+    snapshots = read_if_there(spark, f"{st.state}/registry")
     if snapshots is None:
         base = spark.read.schema(SCHEMAS["basket_registry"]).parquet(st.base_registry)
         empty = spark.createDataFrame([], SCHEMAS["basket_edits"])
         return apply_edits(base, empty)[0].select(*MEMBER_COLUMNS)
-    last = read_store(spark, f"{st.state}/log").agg(F.max("batch")).first()[0]  # its snapshot may hold no basket
+    last = read_if_there(spark, f"{st.state}/log").agg(F.max("batch")).first()[0]  # its snapshot may hold no basket
     return snapshots.where(F.col("batch") == last).select(*MEMBER_COLUMNS)

@@ -7,11 +7,13 @@ import os
 import warnings
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from volcast.operators import boosting, linear
 from volcast.operators.boosting import BoostedSetting
-from volcast.plans import boosted, export, inputs, modeling
+from volcast.operators.features import FLOW_FEATURES, MACRO_FEATURES, PRICE_FEATURES
+from volcast.plans import boosted, export, feature_store, ingest, inputs, modeling
 from volcast.session import scratch_path
 from volcast.sources import store
 from volcast.sources.store import read_store, replace_keys
@@ -85,6 +87,17 @@ def test_replace_keys_rewrites_only_changed_keys(spark):
     assert replace_keys(spark, path, update.limit(0), update.limit(0), rows_per_bucket=2) == 0
 
 
+def test_jobs_store_whole_tables_and_never_overwrite(spark, small_dir):
+    path = scratch_path(spark, "test-jobs")
+    panel = ingest.ingest_price_bars(spark, small_dir, out=f"{path}/bars")
+    assert panel.exceptAll(inputs.clean_panel(spark, small_dir).select(panel.columns)).isEmpty()
+    assert "run_date" in spark.read.parquet(f"{path}/bars").columns and not panel.isEmpty()
+    feature_store.feature_panel(spark, small_dir, out=f"{path}/features")
+    assert set(PRICE_FEATURES + FLOW_FEATURES + MACRO_FEATURES) <= set(spark.read.parquet(f"{path}/features").columns)
+    with pytest.raises(AnalysisException):
+        ingest.ingest_price_bars(spark, small_dir, out=f"{path}/bars")
+
+
 def test_store_grows_deletes_and_survives_a_stop_before_the_switch(spark, monkeypatch):
     path = scratch_path(spark, "test-store")
     rows = spark.range(40).selectExpr("concat('s', id) as ts_code", "id as v")

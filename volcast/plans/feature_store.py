@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from volcast.operators.features import FLOW_FEATURES, MACRO_FEATURES, PRICE_FEATURES
 from volcast.operators.targets import add_targets
 from volcast.plans import inputs
+from volcast.session import store_table
 from volcast.sources.bars import clean_price_bars
 from volcast.sources.store import read_store, replace_keys
 from volcast.sources.tables import read_table
 
 
 def target_panel(spark: SparkSession, data_dir: str, vol_window: int = 20,
-                 target_window: int = 5) -> DataFrame:
-    """Returns, trailing realized volatility and the forward label per row."""
+                 target_window: int = 5, out: str | None = None) -> DataFrame:
+    """Returns, trailing realized volatility and the forward label per row, stored as a table."""
     df = add_targets(inputs.clean_panel(spark, data_dir), vol_window, target_window)
-    return df.select("ts_code", "trade_date", "close", "ret", "log_ret", "rv_20", "future_rv_5")
+    columns = ["ts_code", "trade_date", "close", "ret", "log_ret", "rv_20", "future_rv_5"]
+    return store_table(spark, df.select(*columns), "target-panel", out)
 
 
 def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,22 +37,14 @@ def macro_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.feature_rows(spark, data_dir).select("ts_code", "trade_date", *MACRO_FEATURES)
 
 
-def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full feature store, narrowed to its headline columns.
-
-    :func:`volcast.operators.features.build_feature_panel` returns all 33
-    features; :func:`write_feature_panel` stores them.
-    """
-    return inputs.feature_rows(spark, data_dir).select(
+def feature_panel(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the panel with all 33 features by ``run_date`` and return its headline columns."""
+    panel = store_table(spark, inputs.feature_rows(spark, data_dir), "features", out, partition_by="run_date")
+    return panel.select(
         "ts_code", "trade_date", "close", "rv_20", "future_rv_5", "volatility_5",
         "main_net_inflow_ma_5", "cn_us_10y_spread")
 
 
-def write_feature_panel(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Build the whole feature panel and store it as Parquet by ``run_date``."""
-    inputs.feature_rows(spark, data_dir).write.mode("overwrite").partitionBy("run_date").parquet(path)
-
-
 def latest_rows(df: DataFrame, k: int) -> DataFrame:
     """Each symbol's ``k`` latest rows, numbered 1 for the newest.
 

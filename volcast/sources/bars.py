@@ -58,13 +58,3 @@ def clean_price_bars(bars: DataFrame) -> DataFrame:
     cleaned = [nan_to_null(F.col(m)).alias(m) for m in BAR_MEASURES]
     out = picked.select("ts_code", "trade_date", "ak_symbol", *cleaned, "run_date")
     return out.withColumn("close", null_if_not_positive(F.col("close")))
-
-
-def write_clean_panel(panel: DataFrame, path: str) -> None:
-    """Write the clean panel as Parquet partitioned by ``run_date``.
-
-    A full rebuild replaces the table: a rerun on the same input leaves it
-    unchanged, and a rerun after a stop rewrites it whole, so no partition
-    keeps rows of a symbol that moved to a newer run.
-    """
-    panel.write.mode("overwrite").partitionBy("run_date").parquet(path)

@@ -64,9 +64,3 @@ def liquid_universe(spot: DataFrame, top_n: int = 150) -> DataFrame:
         "turnover_amount",
         rank.cast("int").alias("liquidity_rank"),
         F.col("snapshot_date").alias("universe_date"))
-
-
-def write_universe(universe: DataFrame, path: str) -> None:
-    """Store a universe stamped by ``universe_date``; a rerun replaces that date only."""
-    (universe.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("universe_date").parquet(path))

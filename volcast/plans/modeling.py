@@ -23,7 +23,7 @@ from volcast.operators.metrics import long_predictions, regression_metrics
 from volcast.operators.splits import (date_calendar, eighty_percent, fold_starts, fold_table,
                                       fold_test_dates, holdout_labels)
 from volcast.plans import inputs
-from volcast.session import materialize
+from volcast.session import materialize, scratch_path, store_table
 
 LABEL = "future_rv_5"
 RIDGE_ALPHAS = [0.01, 0.1, 1.0, 10.0, 100.0]
@@ -164,12 +164,13 @@ def chosen_alpha(trials: DataFrame) -> float:
     return float(trials.where(F.col("chosen")).select("alpha").collect()[0][0])
 
 
-def ols_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled least squares fitted on training dates, scored on test dates."""
+def ols_holdout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Pooled least squares fitted on training dates, scored on test dates; the predictions are stored."""
     md = prepare(spark, data_dir)
     model = linear.solve_ols(holdout_moments(spark, md)[TRAIN])
     test = md.dataset.where(F.col("holdout") == "test")
-    return test.select("ts_code", "trade_date", LABEL, model.predict().alias("pred"))
+    scored = test.select("ts_code", "trade_date", LABEL, model.predict().alias("pred"))
+    return store_table(spark, scored, "ols-holdout", out)
 
 
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,15 +179,15 @@ def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge_trials(md, holdout_moments(spark, md))
 
 
-def ridge_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ridge with the chosen penalty, refitted on all training dates."""
+def ridge_holdout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Ridge with the chosen penalty, refitted on all training dates; the test predictions are stored."""
     md = prepare(spark, data_dir)
     moments = holdout_moments(spark, md)
     alpha = chosen_alpha(ridge_trials(md, moments))
     model = linear.solve_ridge(moments[TRAIN], alpha)
     test = md.dataset.where(F.col("holdout") == "test")
-    return test.select("ts_code", "trade_date", LABEL, model.predict().alias("pred"),
-                       F.lit(alpha).alias("alpha"))
+    scored = test.select("ts_code", "trade_date", LABEL, model.predict().alias("pred"), F.lit(alpha).alias("alpha"))
+    return store_table(spark, scored, "ridge-holdout", out)
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,18 +261,20 @@ def walk_forward_predictions(spark: SparkSession, md: ModelData, solver, min_tra
 
 
 def walk_forward_ols(spark: SparkSession, data_dir: str, min_train: int = 60, test_window: int = 10,
-                     step: int = 10, embargo: int = 0) -> DataFrame:
-    """Least squares refitted on each expanding training window."""
+                     step: int = 10, embargo: int = 0, out: str | None = None) -> DataFrame:
+    """Least squares refitted on each expanding training window; see :func:`store_walk_forward`."""
     md = prepare(spark, data_dir)
-    return walk_forward_predictions(spark, md, linear.solve_ols, min_train, test_window, step, embargo)
+    found = walk_forward_predictions(spark, md, linear.solve_ols, min_train, test_window, step, embargo)
+    return store_walk_forward(spark, found, md, out, min_train, test_window, step, embargo)
 
 
 def walk_forward_ridge(spark: SparkSession, data_dir: str, alpha: float = SERVING_ALPHA, min_train: int = 60,
-                       test_window: int = 10, step: int = 10, embargo: int = 0) -> DataFrame:
-    """Ridge with scaler and model refitted on each fold's training window."""
+                       test_window: int = 10, step: int = 10, embargo: int = 0, out: str | None = None) -> DataFrame:
+    """Ridge with scaler and model refitted on each fold's training window; see :func:`store_walk_forward`."""
     md = prepare(spark, data_dir)
-    return walk_forward_predictions(spark, md, lambda m: linear.solve_ridge(m, alpha),
-                                    min_train, test_window, step, embargo)
+    found = walk_forward_predictions(spark, md, lambda m: linear.solve_ridge(m, alpha),
+                                     min_train, test_window, step, embargo)
+    return store_walk_forward(spark, found, md, out, min_train, test_window, step, embargo)
 
 
 def fold_summary(predictions: DataFrame, md: ModelData, min_train: int = 60, test_window: int = 10,
@@ -289,12 +292,13 @@ def pooled_metrics(predictions: DataFrame) -> DataFrame:
     return regression_metrics(predictions, LABEL, "pred")
 
 
-def write_walk_forward(spark: SparkSession, predictions: DataFrame, md: ModelData, path: str, **fold_args) -> None:
-    """Store fold predictions, the fold table and pooled metrics under ``path``."""
-    predictions.write.mode("overwrite").partitionBy("fold_id").parquet(f"{path}/predictions")
-    stored = spark.read.parquet(f"{path}/predictions")
-    fold_summary(stored, md, **fold_args).write.mode("overwrite").parquet(f"{path}/folds")
-    pooled_metrics(stored).write.mode("overwrite").parquet(f"{path}/pooled")
+def store_walk_forward(spark: SparkSession, predictions: DataFrame, md: ModelData, out: str | None, *fold_args: int) -> DataFrame:
+    """Store a backtest's predictions, fold table and pooled metrics under ``out``; returns the stored predictions."""
+    path = out or scratch_path(spark, "walk-forward")
+    stored = store_table(spark, predictions, "predictions", f"{path}/predictions")
+    store_table(spark, fold_summary(stored, md, *fold_args), "folds", f"{path}/folds")
+    store_table(spark, pooled_metrics(stored), "pooled", f"{path}/pooled")
+    return stored
 
 
 

@@ -33,10 +33,10 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """A plain Parquet table, or None when nothing has been written there yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -45,11 +45,12 @@ def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
 
 def current_version(spark: SparkSession, path: str) -> list[Row]:
     """One row for each bucket of the newest version; none if nothing was written yet."""
-    versions = read_if_there(spark, f"{path}/versions")
+    versions = read_if_there(spark, f"{path}/versions", VERSIONS)
     if versions is None:
         return []
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).collect() if newest is not None else []
+    parts = F.collect_list(F.struct("version", "buckets", BUCKET, "folder", "n_rows")).alias("parts")
+    newest = versions.groupBy("version").agg(parts).orderBy(F.desc("version")).first()
+    return newest["parts"] if newest else []
 
 
 def _read_buckets(spark: SparkSession, path: str, parts: list[Row]) -> DataFrame | None:

@@ -50,4 +50,4 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
     # One row per partition of the sort, so this window and broadcast are tiny.
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    return numbered.select(*df.columns, (F.col("_offset") + local + 1).cast("int").alias(name))
+    return numbered.select(*df.columns, (F.col("_offset") + local + 1).alias(name))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volcast.plans import baskets, boosted, diagnostics, export, feature_store, ingest, modeling
+from volcast.plans import baskets, boosted, diagnostics, export, feature_store, fitted, ingest, modeling
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -22,6 +22,10 @@ JOBS: dict[str, Job] = {
     "panel_summary": ingest.panel_summary,
     "approx_symbols_per_date": ingest.approx_symbols_per_date,
     "run_summary": ingest.run_summary,
+    "publish_sorted_panel": export.publish_sorted_panel,
+    "forecast_volatility": fitted.forecast_volatility,
+    "diagnose_fitted_models": fitted.diagnose_fitted_models,
+    "record_model_runs": fitted.record_model_runs,
     "target_panel": feature_store.target_panel,
     "price_features": feature_store.price_features,
     "flow_features": feature_store.flow_features,

@@ -166,7 +166,7 @@ def calibration_buckets(spark: SparkSession, data_dir: str, exact: bool = True)
     return bucket_op(standin_panel(spark, data_dir), ACTUAL, REG, exact=exact)
 
 
-def _universe_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def universe_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.universe(spark, data_dir).select("ts_code", "sec_name", "turnover_amount", "liquidity_rank")
 
 
@@ -181,19 +181,23 @@ def tiers_of(panel: DataFrame, universe: DataFrame, exact: bool = True, ranks: b
 
 def quantile_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liquidity terciles (by amount and by rank) of each prediction row."""
-    rows = tiers_of(standin_panel(spark, data_dir), _universe_values(spark, data_dir))
+    rows = tiers_of(standin_panel(spark, data_dir), universe_values(spark, data_dir))
     return rows.select("ts_code", "trade_date", "amount_tier", "amount_label", "rank_tier", "rank_label")
 
 
 def approx_liquidity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount terciles with approximate, sketch-based quantile edges."""
-    rows = tiers_of(standin_panel(spark, data_dir), _universe_values(spark, data_dir), exact=False, ranks=False)
+    rows = tiers_of(standin_panel(spark, data_dir), universe_values(spark, data_dir), exact=False, ranks=False)
     return rows.select("ts_code", "trade_date", "amount_tier", "amount_label")
 
 
 def tier_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error summary per liquidity tier, by rank and by amount."""
-    rows = tiers_of(standin_panel(spark, data_dir), _universe_values(spark, data_dir))
+    return tier_stability_of(standin_panel(spark, data_dir), universe_values(spark, data_dir))
+
+
+def tier_stability_of(panel: DataFrame, universe: DataFrame) -> DataFrame:
+    rows = tiers_of(panel, universe)
     entries = F.array(F.struct(F.lit("rank").alias("dimension"), F.col("rank_label").alias("label")),
                       F.struct(F.lit("amount").alias("dimension"), F.col("amount_label").alias("label")))
     long = rows.select(ACTUAL, REG, F.inline(entries)).where(F.col("label").isNotNull())
@@ -206,7 +210,11 @@ def tier_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_extremes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` largest and ``k`` smallest residuals, whatever their sign."""
-    rows = scored_rows(standin_panel(spark, data_dir)).select(
+    return residual_extremes_of(standin_panel(spark, data_dir), k)
+
+
+def residual_extremes_of(panel: DataFrame, k: int = 20) -> DataFrame:
+    rows = scored_rows(panel).select(
         "ts_code", "trade_date", (F.col(REG) - F.col(ACTUAL)).alias("residual"))
     ties = [F.col("ts_code").asc(), F.col("trade_date").asc()]
     largest = ranked_top(rows, [F.col("residual").desc(), *ties], k).withColumn("side", F.lit("largest"))
@@ -274,7 +282,7 @@ def top_risk(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 def enrich_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction rows with name, traded amount and liquidity rank attached."""
     rows = scored_rows(standin_panel(spark, data_dir, shared=False)).join(
-        F.broadcast(_universe_values(spark, data_dir)), "ts_code", "left")
+        F.broadcast(universe_values(spark, data_dir)), "ts_code", "left")
     return rows.select("ts_code", "trade_date", ACTUAL, REG, "sec_name", "turnover_amount", "liquidity_rank")
 
 
@@ -283,7 +291,7 @@ def enrich_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest cross section with filled amount (null as 0) and rank (null as 999999)."""
     latest = latest_cross_section(spark, data_dir).join(
-        F.broadcast(_universe_values(spark, data_dir)), "ts_code", "left")
+        F.broadcast(universe_values(spark, data_dir)), "ts_code", "left")
     return latest.select(
         "ts_code", REG,
         F.coalesce(F.col("turnover_amount"), F.lit(0.0)).alias("turnover_amount"),
@@ -389,7 +397,8 @@ def stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
                        is_cov.alias("is_model_covered"), status.alias("coverage_status"))
     label = F.concat_ws(" | ", F.col("ts_code"), F.col("sec_name"), F.col("coverage_status"))
     order = [F.col("is_model_covered").desc(), F.col("amount").desc_nulls_last(), F.col("ts_code").asc()]
-    return global_row_number(rows.select("*", label.alias("stock_label")), order, "order_no")
+    numbered = global_row_number(rows.select("*", label.alias("stock_label")), order, "order_no")
+    return numbered.withColumn("order_no", F.col("order_no").cast("int"))
 
 
 def date_window_of(panel: DataFrame, mode: str | int = 90, start=None, end=None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volcast.operators.features import FLOW_FEATURES, MACRO_FEATURES, PRICE_FEATURES
@@ -87,7 +87,10 @@ def most_volatile_liquid(spark: SparkSession, data_dir: str, k: int = 20, top_n:
 
 # Incremental refresh ------------------------------------------------------------
 
-REFRESH_SIGNATURE = ["run_date", "landed_at", "landed_rows"]
+LANDED_SIGNATURE = ["run_date", "landed_at", "landed_rows"]
+INPUT_STATES = ["flow_state", "yield_state"]
+REFRESH_SIGNATURE = [*LANDED_SIGNATURE, *INPUT_STATES]
+BOOKKEEPING = [c for c in REFRESH_SIGNATURE if c != "run_date"]
 
 
 def landed_signatures(bars: DataFrame) -> DataFrame:
@@ -101,7 +104,25 @@ def landed_signatures(bars: DataFrame) -> DataFrame:
         F.max("ingested_at").alias("landed_at"), F.count("*").alias("landed_rows"))
     newest = F.max(F.struct("run_date", "landed_at", "landed_rows")).alias("_s")
     return per_run.groupBy("ts_code").agg(newest).select(
-        "ts_code", *[F.col(f"_s.{c}").alias(c) for c in REFRESH_SIGNATURE])
+        "ts_code", *[F.col(f"_s.{c}").alias(c) for c in LANDED_SIGNATURE])
+
+
+def rows_state(rows: DataFrame) -> Column:
+    """An aggregate that changes when a value of any row does; rows must differ in their keys."""
+    values = [part for c in sorted(rows.columns) for part in (F.col(c), F.col(c).isNull())]
+    return F.bit_xor(F.xxhash64(*values))
+
+
+def input_signatures(bars: DataFrame, flows: DataFrame, macro: DataFrame) -> DataFrame:
+    """Per symbol with bars: what its features were built from.
+
+    Beside its landed bars that is the state of its own flows, and of the
+    yield table, which reaches the rows of every symbol.
+    """
+    own_flows = flows.groupBy("ts_code").agg(rows_state(flows).alias("flow_state"))
+    yields = macro.agg(F.coalesce(rows_state(macro), F.lit(0)).alias("yield_state"))  # one row
+    return (landed_signatures(bars).join(own_flows, "ts_code", "left").crossJoin(F.broadcast(yields))
+            .select("ts_code", *LANDED_SIGNATURE, F.coalesce("flow_state", F.lit(0)).alias("flow_state"), "yield_state"))
 
 
 def refresh_feature_panel(spark: SparkSession, bars: DataFrame, flows: DataFrame, macro: DataFrame,
@@ -110,15 +131,15 @@ def refresh_feature_panel(spark: SparkSession, bars: DataFrame, flows: DataFrame
 
     ``bars`` is everything landed so far (raw ``price_bars`` rows); ``flows``
     and ``macro`` are the cleaned flow and yield tables.  Only symbols whose
-    newest run, its landing time or its row count differ from what the store
-    was built from are recomputed, from their own bars, and their rows
-    replace the stored ones in one step.  Returns the number of symbols
+    newest run, flows or yields differ from what the store was built from are
+    recomputed, from their own bars, and their rows replace the stored ones in
+    one step.  A revised yield recomputes every symbol.  Returns the number of symbols
     recomputed: 0 when nothing new has landed, in which case nothing is
     written.  A stop part-way leaves the stored panel as it was.
     """
     from volcast.operators.features import build_feature_panel
 
-    landed = landed_signatures(bars)
+    landed = input_signatures(bars, flows, macro)
     stored = read_store(spark, store)
     changed = landed
     if stored is not None:
@@ -133,11 +154,11 @@ def refresh_feature_panel(spark: SparkSession, bars: DataFrame, flows: DataFrame
     # Flows are per symbol too; the semi join is pushed below their de-duplication.
     own_flows = flows.join(symbols, "ts_code", "left_semi")
     rows = build_feature_panel(clean_price_bars(own_bars), own_flows, macro)
-    rows = rows.join(changed.select("ts_code", "landed_at", "landed_rows"), "ts_code")
+    rows = rows.join(changed.select("ts_code", *BOOKKEEPING), "ts_code")
     replace_keys(spark, store, changed, rows)
     return count
 
 
 def stored_feature_panel(spark: SparkSession, store: str) -> DataFrame:
     """The stored feature panel without its bookkeeping columns."""
-    return read_store(spark, store).drop("landed_at", "landed_rows")
+    return read_store(spark, store).drop(*BOOKKEEPING)

@@ -194,8 +194,12 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test MAE, RMSE and R-squared of the linear and ridge models."""
     md = prepare(spark, data_dir)
     moments = holdout_moments(spark, md)
-    ols = linear.solve_ols(moments[TRAIN])
-    ridge = linear.solve_ridge(moments[TRAIN], chosen_alpha(ridge_trials(md, moments)))
+    return linear_metrics(md, moments, chosen_alpha(ridge_trials(md, moments)))
+
+
+def linear_metrics(md: ModelData, moments: dict[int, linear.Moments], alpha: float) -> DataFrame:
+    """Metrics of both linear models, fitted on all training dates, per split."""
+    ols, ridge = linear.solve_ols(moments[TRAIN]), linear.solve_ridge(moments[TRAIN], alpha)
     scored = md.dataset.select(LABEL, F.col("holdout").alias("split"),
                                ols.predict().alias("ols"), ridge.predict().alias("ridge"))
     long = long_predictions(scored, ["split"], LABEL, {"ols": "ols", "ridge": "ridge"})

@@ -19,9 +19,21 @@ def parse_fund_flows(flows: DataFrame) -> DataFrame:
     other text become null).  When one run holds a date twice, the row with
     more parsed measures wins, then the larger main net inflow.
     """
-    parsed = flows.select(
-        "ts_code", "trade_date", "run_date",
-        *[parse_decimal(F.col(m), trim=True).alias(m) for m in FLOW_MEASURES])
+    return newest_flow_rows(parse_measures(flows))
+
+
+def parse_measures(flows: DataFrame) -> DataFrame:
+    """The vendor's text measures as numbers, row by row."""
+    return flows.select("ts_code", "trade_date", "run_date",
+                        *[parse_decimal(F.col(m), trim=True).alias(m) for m in FLOW_MEASURES])
+
+
+def newest_flow_rows(parsed: DataFrame) -> DataFrame:
+    """One row per symbol and date from each symbol's newest run, out of parsed rows.
+
+    Rows picked earlier can compete again with new ones, so a stored table
+    can be brought up to date without the text it came from.
+    """
     filled = sum(F.col(m).isNotNull().cast("int") for m in FLOW_MEASURES)
     parsed = parsed.withColumn("_filled", filled)
     picked = newest_run_rows(

@@ -44,6 +44,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("run_date", _D), ("ingested_at", _TS), ("source_file", _S)),
     "fund_flows": _schema(
         ("ts_code", _S), ("trade_date", _D), *[(m, _S) for m in FLOW_MEASURES], ("run_date", _D)),
+    "flow_landings": _schema(
+        ("ts_code", _S), ("trade_date", _D), *[(m, _S) for m in FLOW_MEASURES], ("run_date", _D),
+        ("landed_at", _TS), ("source_file", _S)),
     "macro_rates": _schema(
         ("trade_date", _D), *[(m, _F) for m in MACRO_SERIES], ("loaded_at", _TS)),
     "basket_registry": _schema(

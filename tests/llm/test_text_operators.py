@@ -247,6 +247,15 @@ def test_benchmark_items_are_found_also_with_other_values(make_docs, spark):
     assert decontamination.find_benchmark_text(make_docs(rows), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_mid_sentence_and_in_capitals(make_docs, spark):
+    item = "Rain in the valley fell on the old roof while Maria, in her kitchen, read to Jonas about the sea"
+    rows = [(1, f"they wrote that {item} and more", "a"), (2, item.upper(), "a"), (3, item.replace(",", ""), "a"),
+            (4, item.replace("Maria", '"Maria"'), "a"), (5, "they wrote that rain in the valley fell", "a")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {row["doc_id"]: row["words"] for row in decontamination.find_benchmark_text(make_docs(rows), benchmark).collect()}
+    assert found == dict.fromkeys((1, 2, 3, 4), len(item.split()))
+
+
 # ---- main text
 
 def test_main_text_of_pages(spark, small_dir):

@@ -35,6 +35,7 @@ NUMBER = re.compile(r"[+-]?[$€£¥]?\d[\d.,:/]*(\D{0,4})")
 ENDS, CAPITAL, SLOT = np.uint64(1), np.uint64(2), np.uint64(4)
 _FLAGS = np.uint64(7)
 _NAME = np.uint64(xxh3_64_intdigest(b"<name>")) & ~_FLAGS
+_MARKS = ".,;:!?\"'()[]{}«»“”„¿¡…-"
 
 
 class Templates(dict):
@@ -42,7 +43,7 @@ class Templates(dict):
 
     def __missing__(self, raw: bytes) -> int:
         word = raw.decode(errors="replace")
-        bare = word.strip(".,;:!?\"'()[]{}«»“”„¿¡…-")
+        bare = word.strip(_MARKS)
         number, flags = NUMBER.fullmatch(bare), int(ENDS) * word.rstrip("\"')]}»”").endswith((".", "!", "?", ":", "…"))
         if number and (not number[1] or number[1].lower() in UNITS):
             form, flags = "<number>", flags | int(SLOT)
@@ -56,8 +57,15 @@ class Templates(dict):
         return value
 
 
-def template_windows(text: bytes, known: Templates) -> tuple[list[np.ndarray], np.ndarray, list[bytes]]:
-    """Hashes of a text's template windows, which of its words are placeholders, and its words.
+def held_value(raw: bytes) -> str:
+    """What a placeholder stands for: a word without case and punctuation, but with a number's minus sign."""
+    word = raw.decode(errors="replace").lower().strip(_MARKS[:-1])
+    bare = word.strip(_MARKS)
+    return f"-{bare}" if word[:1] == "-" and bare[:1].isdigit() else bare
+
+
+def template_windows(text: bytes, known: Templates) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[bytes]]:
+    """A text's two templates, each as hashes of its windows and which words are its placeholders, and the words.
 
     A capitalised word inside a sentence counts as a name.  As copies may
     change case, a second template keeps names as lower-case words.  Windows
@@ -74,8 +82,8 @@ def template_windows(text: bytes, known: Templates) -> tuple[list[np.ndarray], n
         if len(found):
             filled = np.append(0, np.cumsum(slots))
             found[2 * (filled[WIDTH:] - filled[:-WIDTH]) >= WIDTH] = 0
-        both.append(found)
-    return both, names | values, words
+        both.append((found, slots))
+    return both, words
 
 
 def _window_rows(table: DataFrame, key: str, allowed: np.ndarray | None = None) -> DataFrame:
@@ -91,14 +99,13 @@ def _window_rows(table: DataFrame, key: str, allowed: np.ndarray | None = None)
         for batch in batches:
             out = [[], [], [], []]
             for who, text in zip(batch[key].to_pylist(), as_bytes(batch["text"]), strict=True):
-                both, slots, words = template_windows(text, known)
-                for found in both:
+                both, words = template_windows(text, known)
+                for found, slots in both:
                     keep = found != 0
                     if marks is not None:
                         keep &= marks[(found >> shift).astype(np.int64)]
                     for at in np.flatnonzero(keep).tolist():
-                        held = [words[at + k].decode(errors="replace").strip(".,;:!?").lower()
-                                for k in np.flatnonzero(slots[at:at + WIDTH])]
+                        held = [held_value(words[at + k]) for k in np.flatnonzero(slots[at:at + WIDTH])]
                         for column, value in zip(out, (who, int(found[at]) - (1 << 63), at, held), strict=True):
                             column.append(value)
             yield pa.RecordBatch.from_arrays(

@@ -221,15 +221,65 @@ def test_word_counts_and_base_score(docs):
     assert all(row["score"] < 0 for row in found)
 
 
-def test_automaton_is_a_distribution(make_docs):
-    docs = make_docs([(k, f"abra cadabra {'ab' * (k % 4)} bra", "a") for k in range(50)])
-    codes = language_model.character_codes(docs, 1e-6)
-    model = language_model.Automaton(language_model.ngram_counts(docs, codes, 1e-6))
-    letters = [c for c in model.arcs if c >> language_model.BITS == 0]
-    for context in [0, *model.backoff]:
-        assert sum(10 ** model._log(context, c) for c in letters) == pytest.approx(1, abs=1e-6)
-    known, strange = (model.score(x, codes) for x in (b"cadabra bra", b"rbadaca arb"))
-    assert known > strange
+def test_ngram_scores_match_plain_counts(docs):
+    rows = texts(docs)
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    read = [(k, ["<"] * 5 + list(" ".join(WORD.findall(text.translate(lower)))) + [">>"]) for k, text, _ in rows]
+    seen, total, kinds = Counter(), Counter(), Counter()
+    for k, signs in read:
+        if crc32(str(k).encode()) % 5 != 1:
+            seen.update(tuple(signs[at - n:at + 1]) for at in range(5, len(signs)) for n in range(6))
+    for gram, n in seen.items():
+        total[gram[:-1]] += n
+        kinds[gram[:-1]] += 1
+
+    def chance(gram):
+        less = chance(gram[1:]) if len(gram) > 1 else 1 / 0x110001
+        before = gram[:-1]
+        return (max(seen[gram] - 0.75, 0) + 0.75 * kinds[before] * less) / total[before] if total[before] else less
+
+    known = {}
+    for _, signs in read:
+        for at in range(5, len(signs)):
+            gram = tuple(signs[at - 5:at + 1])
+            known[gram] = known.get(gram) or np.log10(chance(gram))
+    wanted = sorted((k, sum(known[tuple(signs[at - 5:at + 1])] for at in range(5, len(signs)))) for k, signs in read)
+    found = language_model.score_texts(docs, "crc32(cast(doc_id as string)) % 5 <> 1", block_bytes=100_000)
+    found = sorted((row["doc_id"], row["score"]) for row in found.collect())
+    assert [k for k, _ in found] == [k for k, _ in wanted]
+    assert [x for _, x in found] == pytest.approx([x for _, x in wanted])
+
+
+def test_automaton_is_a_distribution(spark):
+    learned = [f"abra cadabra {'ab' * (k % 4)} bra".encode() for k in range(50)]
+    letters = sorted({x + language_model.FIRST for text in learned for x in text} | {language_model.END})
+    strange = ord("z") + language_model.FIRST
+
+    def halves(codes):
+        return tuple(sum(x << language_model.BITS * k for k, x in enumerate(reversed(part))) for part in (codes[:3], codes[3:]))
+
+    counts = {(head, tail): n for head, tail, n in zip(*(x.tolist() for x in language_model.count_parts(learned, np.ones(50))),
+                                                       strict=True) if head != language_model.WORD}
+    contexts = [[language_model.START] * (5 - len(x)) + [ord(c) + language_model.FIRST for c in x]
+                for x in ("", "a", "cadab", "abra ", "xabra", "xyzxy")]
+    rows = counts | {gram: counts.get(gram, 0) for gram in (halves([*x, last]) for x in contexts for last in [*letters, strange])}
+    asked = spark.createDataFrame([(*gram, n) for gram, n in rows.items()], "head long, tail long, n long")
+    chance = {(row["head"], row["tail"]): 10 ** row["value"] for row in language_model.ngram_scores(asked).collect()}
+    for context in contexts:
+        others = (language_model.SYMBOLS - len(letters)) * chance[halves([*context, strange])]
+        assert sum(chance[halves([*context, last])] for last in letters) + others == pytest.approx(1, abs=1e-6)
+    scores = {row["doc_id"]: row["score"] for row in language_model.score_texts(spark.createDataFrame(
+        [*((k, text.decode()) for k, text in enumerate(learned)), (100, "cadabra bra"), (101, "rbadaca arb")],
+        "doc_id long, text string"), "doc_id < 100").collect()}
+    assert scores[100] > scores[101]
+
+
+def test_rare_characters_and_ngrams_are_told_apart(make_docs):
+    many = [chr(0x4E00 + k) for k in range(4000)]
+    rows = [(k, "".join(many[20 * k:20 * k + 20]), "a") for k in range(200)]
+    rows += [(1000, rows[150][1], "a"), (1001, rows[150][1][::-1], "a")]
+    found = {row["doc_id"]: row["score"] for row in language_model.score_texts(make_docs(rows), "doc_id < 1000").collect()}
+    assert found[1000] > found[1001] + 10
 
 
 # ---- decontamination

@@ -1,185 +1,129 @@
-"""Scoring texts with a character n-gram model held as a weighted backoff automaton.
+"""Scoring texts with a character n-gram model that is a weighted backoff automaton.
 
 The model reads a text as its words, joined by single spaces, and one end.
-Frequent n-grams of all training texts become states with an arc for each
-known next character; a failure arc leads to the next shorter context at the
-price of its backoff weight.  A text is scored in one pass from left to right.
+States are contexts of up to five characters.  An arc reads the next character
+with a weight of its own; a failure arc leads to the next shorter context at
+the price of its backoff weight.  A character's probability is the sum over
+both ways.  Every n-gram of the training texts has its arc, whatever its count.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from volcast.llm.text import as_bytes, hash_words
+from volcast.llm.text import as_bytes, hash_words, mix
 from volcast.session import materialize
 
 ORDER = 6
-BITS = 10
-START, END, RARE, FIRST = 1, 2, 3, 4
-#: Log-probability of one certain character among all those the alphabet leaves out.
-LOG_ANY = -math.log10(0x110000)
-
-
-def normal_text(text: bytes) -> np.ndarray:
-    """Code points of a text's words joined by single spaces, A-Z as lower case."""
-    joined = b" ".join(text.lower().split()).decode(errors="replace")
-    return np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
-
-
-def _encode(text: bytes, codes: np.ndarray) -> np.ndarray:
-    return np.concatenate(([START], codes[normal_text(text)], [END]))
-
-
-def character_codes(docs: DataFrame, min_share: float) -> np.ndarray:
-    """A code for each code point; those below ``min_share`` of all characters share one."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0x110000, np.int64)
-        for batch in batches:
-            for text in as_bytes(batch["text"]):
-                places, n = np.unique(normal_text(text), return_counts=True)
-                total[places] += n
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["point", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "point int, n long").groupBy("point").agg(F.sum("n").alias("n")).toPandas()
-    often = counts[counts["n"] >= min_share * counts["n"].sum()].sort_values(["n", "point"], ascending=[False, True])
-    codes = np.full(0x110000, RARE, np.int64)
-    points = often["point"].to_numpy()[:(1 << BITS) - FIRST]
-    codes[points] = FIRST + np.arange(len(points))
-    return codes
-
-
-def ngram_counts(docs: DataFrame, codes: np.ndarray, min_share: float) -> list[tuple[int, int]]:
-    """The n-grams of up to ``ORDER`` characters that make up at least ``min_share`` of all, with counts.
-
-    An n-gram is a number that holds one character code in each ``BITS``
-    bits.  At most 1 / min_share n-grams of each length can pass, which bounds
-    the model for any corpus.
+#: An n-gram is two numbers of three characters each, the last character in the lowest bits.
+BITS, HALF = 21, 3
+START, END, FIRST = 1, 2, 3
+#: In place of an n-gram's first number, this marks a word; its hash is the second.
+WORD = -1
+#: All code points and the end of a text.
+SYMBOLS = 0x110001
+#: What each seen n-gram's count gives up for characters not seen after its context.
+DISCOUNT = 0.75
+CHUNK = 2_000_000
+
+
+def text_parts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams that end at each character of the texts, then their words: two numbers each, and the text's place.
+
+    Letters A-Z count as lower case.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codes)
-
-    def merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        found, places = np.unique(np.concatenate(grams), return_inverse=True)
-        return found, np.bincount(places, np.concatenate(counts), len(found)).astype(np.int64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, size = (np.empty(0, np.int64), np.empty(0, np.int64)), [], 0
-
-        def add() -> tuple[np.ndarray, np.ndarray]:
-            codes_ = np.concatenate([np.zeros(ORDER, np.int64), *waiting])
-            grams = sum(codes_[ORDER - 1 - k:len(codes_) - k] << BITS * k for k in range(ORDER))
-            grams = grams[(grams & (1 << BITS) - 1) > START]
-            new = np.unique(grams, return_counts=True)
-            return merged([total[0], new[0]], [total[1], new[1]])
-
-        for batch in batches:
-            for text in as_bytes(batch["text"]):
-                waiting += [_encode(text, shared.value), np.zeros(ORDER - 1, np.int64)]
-                size += len(waiting[-2])
-                if size > 2_000_000:
-                    total, waiting, size = add(), [], 0
-        if waiting:
-            total = add()
-        yield pa.RecordBatch.from_arrays([pa.array(total[0]), pa.array(total[1])], ["gram", "n"])
-
-    whole = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    ends = F.explode(F.array(*[F.struct(F.lit(k).alias("length"), F.col("gram").bitwiseAND((1 << BITS * k) - 1).alias("part"))
-                               for k in range(1, ORDER + 1)]))
-    parts = whole.select("n", ends.alias("x"))
-    leading = F.expr(f"shiftright(x.part, {BITS} * (x.length - 1)) > 0")
-    counts = materialize(docs.sparkSession, parts.where(leading).groupBy("x.length", "x.part").agg(F.sum("n").alias("n")), "ngrams")
-    total = counts.where("length = 1").agg(F.sum("n")).first()[0] or 0
-    return [(row["part"], row["n"]) for row in counts.where(F.col("n") >= min_share * total).select("part", "n").toLocalIterator()]
-
-
-class Automaton(dict):
-    """Moves of the backoff automaton: (state, character) to (next state, log10 probability).
-
-    A state is the n-gram number of its context.  Known arcs are given; others
-    are found through failure arcs when first needed and then kept.
+    split = [text.lower().split() for text in texts]
+    read = [b" ".join(words).decode(errors="replace") for words in split]
+    sizes = np.fromiter(map(len, read), np.int64, len(read))
+    codes = np.full(sizes.sum() + ORDER * len(read), START, np.int64)
+    places = np.arange(sizes.sum()) + np.repeat(ORDER * np.arange(len(read)) + ORDER - 1, sizes)
+    codes[places] = np.frombuffer("".join(read).encode("utf-32-le"), "<u4").astype(np.int64) + FIRST
+    codes[np.cumsum(sizes + ORDER) - 1] = END
+    three = codes.copy()
+    three[2:] |= codes[1:-1] << BITS | codes[:-2] << 2 * BITS
+    at = np.flatnonzero(codes != START)
+    words = hash_words([word for words in split for word in words]).view(np.int64)
+    owners = np.arange(len(texts))
+    return (np.concatenate((three[at - HALF], np.full(len(words), WORD))), np.concatenate((three[at], words)),
+            np.concatenate((np.repeat(owners, sizes + 1), np.repeat(owners, [len(words) for words in split]))))
+
+
+def _keys(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    return mix(mix(head.view(np.uint64)) + tail.view(np.uint64))
+
+
+def _distinct(head: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair its number among the distinct ones, and for each of these a place where it stands."""
+    numbers = pa.array(_keys(head, tail)).dictionary_encode()
+    places = numbers.indices.to_numpy()
+    where = np.empty(len(numbers.dictionary), np.int64)
+    where[places] = np.arange(len(places))
+    return places, where
+
+
+def _chunks(texts: list[bytes]) -> Iterator[slice]:
+    """Runs of texts of about ``CHUNK`` bytes."""
+    first = size = 0
+    for k, text in enumerate(texts, 1):
+        size += len(text)
+        if size > CHUNK or k == len(texts):
+            yield slice(first, k)
+            first, size = k, 0
+
+
+def count_parts(texts: list[bytes], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams and words of the texts, with their counts in those to learn from."""
+    found = []
+    for run in _chunks(texts):
+        head, tail, owner = text_parts(texts[run])
+        places, where = _distinct(head, tail)
+        found.append((head[where], tail[where], np.bincount(places, learn[run][owner], len(where))))
+    head, tail, n = map(np.concatenate, zip(*found, strict=True))
+    places, where = _distinct(head, tail)
+    return head[where], tail[where], np.bincount(places, n, len(where)).astype(np.int64)
+
+
+def _ending(length: int) -> list[Column]:
+    """The last ``length`` characters of an n-gram."""
+    return [F.col(name).bitwiseAND(F.lit((1 << BITS * max(0, kept)) - 1)).alias(name)
+            for name, kept in (("head", length - HALF), ("tail", min(length, HALF)))]
+
+
+def ngram_scores(counts: DataFrame) -> DataFrame:
+    """The log10 probability of each n-gram's last character after the others.
+
+    ``counts`` has ``ORDER``-grams (head, tail) with their counts n; those with
+    n = 0 are scored but teach nothing.  The counts of shorter n-grams are
+    stored too, as all of them are needed for the backoff weights.
     """
-
-    def __init__(self, counts: list[tuple[int, int]]):
-        super().__init__()
-        self.words: dict[tuple[int, bytes], tuple[int, float]] = {}
-        grams = dict(counts)
-        after: dict[int, list[tuple[int, int]]] = {}
-        low = (1 << BITS) - 1
-        for gram, n in grams.items():
-            after.setdefault(gram >> BITS, []).append((gram & low, n))
-        first = dict(after.pop(0, ()))
-        total = sum(first.values())
-        first = {c: first.get(c, 0) for c in {*first, END, RARE}}
-        self.arcs = {c: math.log10((n + 0.5) / (total + 0.5 * len(first))) for c, n in first.items()}
-        self.backoff: dict[int, float] = {}
-        for context in sorted(after):  # shorter contexts are smaller numbers, so theirs are ready
-            follow = after[context]
-            seen = sum(n for _, n in follow)
-            total = max(seen, grams.get(context, 0)) + 0.5 * len(follow)
-            shorter = self._shorter(context)
-            rest = 1 - sum(10 ** self._log(shorter, c) for c, _ in follow)
-            left = 1 - sum((n - 0.0) / total for _, n in follow)
-            if rest <= 1e-9 or left <= 0:
-                rest, left = 1.0, max(left, 1e-9)
-            self.backoff[context] = math.log10(left / rest)
-            self.arcs.update((context << BITS | c, math.log10(n / total)) for c, n in follow)
-
-    @staticmethod
-    def _shorter(context: int) -> int:
-        return context & (1 << (context.bit_length() - 1) // BITS * BITS) - 1
-
-    def _log(self, context: int, code: int) -> float:
-        cost = 0.0
-        while context and context << BITS | code not in self.arcs:
-            cost += self.backoff.get(context, 0.0)
-            context = self._shorter(context)
-        return cost + self.arcs.get(context << BITS | code, self.arcs[RARE])
-
-    def __missing__(self, key: int) -> tuple[int, float]:
-        context, code = key >> BITS, key & (1 << BITS) - 1
-        state = key & (1 << BITS * (ORDER - 1)) - 1
-        while state and state not in self.backoff:
-            state = self._shorter(state)
-        if len(self) > 1_000_000:
-            self.clear()
-        self[key] = move = (state << BITS, self._log(context, code))
-        return move
-
-    def _read(self, state: int, characters: str, codes: np.ndarray) -> tuple[int, float]:
-        total = 0.0
-        for character in characters:
-            code = int(codes[ord(character)])
-            state, cost = self[state | code]
-            total += cost + LOG_ANY * (code == RARE)
-        return state, total
-
-    def score(self, text: bytes, codes: np.ndarray) -> float:
-        """The log10 probability of a text, read once from left to right.
-
-        What a word does to a state is remembered, so common words cost one step.
-        """
-        state, total, known, lead = START << BITS if START in self.backoff else 0, 0.0, self.words, ""
-        for word in text.lower().split():
-            move = known.get((state, word))
-            if move is None:
-                if len(known) > 400_000:
-                    known.clear()
-                move = self._read(state, lead + word.decode(errors="replace"), codes)
-                if lead:
-                    known[state, word] = move
-            state, total, lead = move[0], total + move[1], " "
-        return total + self[state | END][1]
-
-
-def score_texts(docs: DataFrame, training: str, min_share: float = 1e-6, block_bytes: int = 16 << 20) -> DataFrame:
+    levels = {ORDER: counts}
+    for length in range(ORDER - 1, 0, -1):
+        shorter = levels[length + 1].groupBy(*_ending(length)).agg(F.sum("n").alias("n"))
+        levels[length] = materialize(counts.sparkSession, shorter, f"ngrams-{length}")
+    # What precedes the last character; an n-gram of up to three has the head 0.
+    context = Window.partitionBy(F.shiftright("head", BITS), F.shiftright("tail", BITS), F.col("head").bitwiseAND((1 << BITS) - 1))
+    known = None
+    for length in range(1, ORDER + 1):
+        arcs = (levels[length].withColumn("total", F.sum("n").over(context))
+                .withColumn("kinds", F.count(F.when(F.col("n") > 0, 1)).over(context)))
+        if known is None:
+            arcs = arcs.withColumn("less", F.lit(1 / SYMBOLS))
+        else:
+            ending = [part.alias(name) for part, name in zip(_ending(length - 1), ("head_", "tail_"), strict=True)]
+            arcs = arcs.select("*", *ending).join(known, ["head_", "tail_"])
+        own = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("less")
+        scored = arcs.select("head", "tail", F.when(F.col("total") > 0, own / F.col("total")).otherwise(F.col("less")).alias("less"))
+        known = scored.withColumnsRenamed({"head": "head_", "tail": "tail_"})
+    return scored.select("head", "tail", F.log10("less").alias("value"))
+
+
+def score_texts(docs: DataFrame, training: str, block_bytes: int = 16 << 20) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text; null: empty).
 
     ``training`` is a condition on doc_id that picks the texts to learn from.
@@ -187,70 +131,53 @@ def score_texts(docs: DataFrame, training: str, min_share: float = 1e-6, block_b
     that occur in training), train_tokens, base_score (smoothed word
     frequencies) and score (the n-gram model), both log10 probabilities.
 
-    Word counts grow with the corpus, so they are never gathered in one
-    place: texts are dealt into blocks of about ``block_bytes``, and each
-    block receives the counts of its own words.
+    Word and n-gram counts grow with the corpus, so they are never gathered in
+    one place: texts are dealt into blocks of about ``block_bytes``, and each
+    block receives what the model knows of its own words and n-grams.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(F.expr(training), F.lit(False)).alias("learn"))
-    codes = character_codes(docs.where("learn"), min_share)
-    shared = spark.sparkContext.broadcast((codes, ngram_counts(docs.where("learn"), codes, min_share)))
-    model_id = uuid4().hex
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
     dealt = docs.withColumn("block", block)
 
-    def block_words(part: pa.Table) -> pa.Table:
-        counts: dict[int, int] = {}
-        for text, learn in zip(as_bytes(part["text"].combine_chunks()), part["learn"].to_pylist(), strict=True):
-            for word in hash_words(text.lower().split()).tolist():
-                counts[word] = counts.get(word, 0) + learn
-        return pa.table({"word": pa.array(np.fromiter(counts, np.uint64, len(counts)).view(np.int64)),
-                         "block": pa.array(np.full(len(counts), part["block"][0].as_py(), np.int32)),
-                         "n": pa.array(np.fromiter(counts.values(), np.int32, len(counts)))})
+    def block_parts(part: pa.Table) -> pa.Table:
+        head, tail, n = count_parts(as_bytes(part["text"].combine_chunks()), np.array(part["learn"].to_pylist(), float))
+        return pa.table({"head": head, "tail": tail, "block": np.full(len(n), part["block"][0].as_py(), np.int32), "n": n})
 
-    words = (dealt.groupBy("block").applyInArrow(block_words, "word long, block int, n int")
-             .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")))
-    words = materialize(spark, words, "word-counts")
+    parts = materialize(spark, dealt.groupBy("block").applyInArrow(
+        block_parts, "head long, tail long, block int, n long"), "block-parts")
+    counts = materialize(spark, parts.groupBy("head", "tail").agg(F.sum("n").alias("n")), "part-counts")
+    words = counts.where(F.col("head") == WORD)
     known = words.where("n > 0").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).first()
     ends = docs.where("learn").count()
     total, kinds = (known["n"] or 0) + ends, known["kinds"] + (ends > 0)
     floor = math.log10(total + 0.5 * (kinds + 1))
 
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        codes, grams = shared.value
-        automaton = _automaton(grams, model_id)
-        known = dict(zip(counts["word"].to_pylist(), counts["n"].to_pylist(), strict=True))
-        rows = []
-        for text in as_bytes(texts["text"].combine_chunks()):
-            found = hash_words(text.lower().split()).view(np.int64).tolist()
-            n = np.fromiter((known[x] for x in found), float, len(found))
-            n = np.append(n, ends)
-            rows.append((len(n), int((n > 0).sum()), float(np.log10(n + 0.5).sum() - floor * len(n)),
-                         automaton.score(text, codes)))
-        n_tokens, n_known, base, own = zip(*rows, strict=True)
+    def score(part: pa.Table, model: pa.Table) -> pa.Table:
+        keys = _keys(model["head"].to_numpy(), model["tail"].to_numpy())
+        order = np.argsort(keys)
+        keys, values = keys[order], model["value"].to_numpy()[order]
+        texts, found = as_bytes(part["text"].combine_chunks()), []
+        for run in _chunks(texts):
+            head, tail, owner = text_parts(texts[run])
+            places, where = _distinct(head, tail)
+            value = values[np.searchsorted(keys, _keys(head[where], tail[where]))][places]
+            word, many = head == WORD, run.stop - run.start
+            n, whose = value[word], owner[word]
+            found.append((np.bincount(whose, minlength=many) + 1, np.bincount(whose, n > 0, many) + (ends > 0),
+                          np.bincount(whose, np.log10(n + 0.5), many) + math.log10(ends + 0.5),
+                          np.bincount(owner[~word], value[~word], many)))
+        n_tokens, n_known, base, own = map(np.concatenate, zip(*found, strict=True))
         return pa.table({
-            "doc_id": texts["doc_id"], "held_out": pa.array([not x for x in texts["learn"].to_pylist()]),
-            "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
-            "train_tokens": pa.array([total] * len(rows), pa.int64()), "base_score": pa.array(base), "score": pa.array(own)})
+            "doc_id": part["doc_id"], "held_out": pa.array([not x for x in part["learn"].to_pylist()]),
+            "n_tokens": n_tokens, "n_known": n_known.astype(np.int64), "train_tokens": np.full(len(own), total, np.int64),
+            "base_score": base - floor * n_tokens, "score": own})
 
-    sent = words.select(F.explode("blocks").alias("block"), "word", "n")
+    model = words.select("head", "tail", F.col("n").cast("double").alias("value")).unionByName(
+        ngram_scores(counts.where(F.col("head") != WORD)))
+    sent = parts.select("head", "tail", "block").join(model, ["head", "tail"])
     return dealt.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(
-        lambda texts, counts: score(texts, counts) if texts.num_rows else _NOTHING,
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-
-
-_NOTHING = pa.table({name: pa.array([], kind) for name, kind in (
-    ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-    ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()))})
-_BUILT: dict[str, Automaton] = {}
-
-
-def _automaton(grams: list[tuple[int, int]], key: str) -> Automaton:
-    """The automaton of a broadcast model, built once per Python worker."""
-    if key not in _BUILT:
-        _BUILT.clear()
-        _BUILT[key] = Automaton(grams)
-    return _BUILT[key]
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

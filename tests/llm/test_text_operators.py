@@ -293,7 +293,7 @@ def test_benchmark_items_are_found_also_with_other_values(make_docs, spark):
             (4, filler, "a"), (5, None, "a"), (6, " ".join(str(k) for k in range(100)), "a"), (2, f"{filler} {other}", "a")]
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "1 2 3 4 5 6 7 8 9 10 11 12 13 14")], "item_id long, text string")
     found = {row["doc_id"]: row["words"] for row in decontamination.find_benchmark_text(make_docs(rows), benchmark).collect()}
-    assert set(found) == {1, 2}
+    assert set(found) == {1, 2, 6}
     assert decontamination.find_benchmark_text(make_docs(rows), benchmark.limit(0)).count() == 0
 
 
@@ -306,6 +306,16 @@ def test_benchmark_items_are_found_mid_sentence_and_in_capitals(make_docs, spark
     assert found == dict.fromkeys((1, 2, 3, 4), len(item.split()))
 
 
+def test_benchmark_items_of_numbers_are_found_literally(make_docs, spark):
+    table = "3 kg 40 cm 5 days 12 km 7 kg 80 cm 9 days 15 km"
+    half = "add the two numbers and write down what remains 4 7 11 15 26 41 67 108"
+    rows = [(1, f"see here: {table.upper()}, and so on", "a"), (2, table.replace("40", "41").replace("9", "8"), "a"),
+            (3, half, "a"), (4, "add the two numbers and write down what remains 5 8 13 21 34 55 89 144", "a")]
+    benchmark = spark.createDataFrame([(1, table), (2, half)], "item_id long, text string")
+    found = {row["doc_id"]: row["words"] for row in decontamination.find_benchmark_text(make_docs(rows), benchmark).collect()}
+    assert found == {1: 16, 3: 17, 4: 12}
+
+
 # ---- main text
 
 def test_main_text_of_pages(spark, small_dir):

@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from volcast.llm.text import as_bytes, windows
+from volcast.llm.text import as_bytes, hash_words, windows
 from volcast.session import materialize
 
 WIDTH = 8
@@ -69,7 +69,8 @@ def template_windows(text: bytes, known: Templates) -> tuple[list[tuple[np.ndarr
 
     A capitalised word inside a sentence counts as a name.  As copies may
     change case, a second template keeps names as lower-case words.  Windows
-    that are placeholders by half or more say too little and get the hash 0.
+    that are placeholders by half or more say too little: they get the hash 0
+    in the first template and that of their literal words in the second.
     """
     words = text.split()
     coded = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
@@ -81,7 +82,12 @@ def template_windows(text: bytes, known: Templates) -> tuple[list[tuple[np.ndarr
         found = windows(form, WIDTH)
         if len(found):
             filled = np.append(0, np.cumsum(slots))
-            found[2 * (filled[WIDTH:] - filled[:-WIDTH]) >= WIDTH] = 0
+            vague = 2 * (filled[WIDTH:] - filled[:-WIDTH]) >= WIDTH
+            found[vague] = 0
+            if both and vague.any():
+                literal, at = form.copy(), np.flatnonzero(values)
+                literal[at] = hash_words([held_value(words[k]).encode() for k in at.tolist()])
+                found[vague] = windows(literal, WIDTH)[vague]
         both.append((found, slots))
     return both, words
 
@@ -121,24 +127,33 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, ``words`` (the most words of one item found) and ``items``
     (item_id and words).  An item counts where at least 13 of its words lie in
-    matching windows, or all windows of a shorter item.  Items under 8 words
+    matching windows, or all windows of a shorter item; with other values, all
+    windows that are not mostly numbers and units.  Items under 8 words
     can't be told from chance and never match; null texts hold nothing.
     """
     items = materialize(docs.sparkSession, _window_rows(benchmark, "item_id"), "benchmark-windows")
     marks = np.zeros(1 << FILTER_BITS, bool)  # one size for any benchmark; it only spares the join needless rows
     slot = F.shiftrightunsigned(F.col("window").bitwiseXOR(F.lit(-(1 << 63))), 64 - FILTER_BITS)
     marks[[row[0] for row in items.select(slot.cast("int")).distinct().toLocalIterator()]] = True
-    sizes = items.groupBy("item_id").agg(F.least(F.lit(ENOUGH_WORDS), F.max("at") + WIDTH).alias("enough"))
+    worded = 2 * F.size("held") < WIDTH  # the others matched by their literal words
+    sizes = items.groupBy("item_id").agg(
+        F.least(F.lit(ENOUGH_WORDS), F.max("at") + WIDTH).alias("enough"),
+        F.least(F.lit(ENOUGH_WORDS), F.max(F.when(worded, F.col("at"))) + WIDTH).alias("enough_worded"))
     theirs = items.select("item_id", "window", F.col("at").alias("item_at"), F.col("held").alias("item_held"))
     hits = _window_rows(docs, "doc_id", marks).join(theirs, "window")
-    pairs = F.flatten(F.collect_set(F.arrays_zip(F.col("item_held").alias("was"), F.col("held").alias("is"))))
+    pairs = F.flatten(F.collect_set(F.when(worded, F.arrays_zip(F.col("item_held").alias("was"), F.col("held").alias("is")))))
     runs = (hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.collect_set("item_at").alias("places"), F.array_distinct(pairs).alias("pairs")))
+            .agg(F.collect_set("item_at").alias("places"), F.collect_set(F.when(worded, F.col("item_at"))).alias("worded"),
+                 F.array_distinct(pairs).alias("pairs")))
     fitting = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["was"])))
-    places = F.sort_array(F.array_distinct(F.flatten(F.collect_list("places"))))
-    found = runs.where(fitting).groupBy("doc_id", "item_id").agg(places.alias("places"))
-    gaps = F.transform("places", lambda at, k: F.least(F.lit(WIDTH), F.coalesce(at - F.get("places", k - 1), F.lit(WIDTH))))
-    found = (found.withColumn("words", F.aggregate(gaps, F.lit(0), lambda total, x: total + x))
-             .join(sizes, "item_id").where("words >= enough"))
+    found = runs.where(fitting).groupBy("doc_id", "item_id").agg(
+        *(F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in ("places", "worded")))
+
+    def covered(name: str) -> Column:
+        gaps = F.transform(name, lambda at, k: F.least(F.lit(WIDTH), F.coalesce(at - F.get(name, k - 1), F.lit(WIDTH))))
+        return F.aggregate(gaps, F.lit(0), lambda total, x: total + x)
+
+    found = (found.withColumn("words", covered("places")).join(sizes, "item_id")
+             .where((F.col("words") >= F.col("enough")) | (covered("worded") >= F.col("enough_worded"))))
     return found.groupBy("doc_id").agg(F.max("words").alias("words"),
                                        F.sort_array(F.collect_list(F.struct("item_id", "words"))).alias("items"))

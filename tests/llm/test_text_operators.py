@@ -332,6 +332,13 @@ def test_main_text_of_pages(spark, small_dir):
     assert right >= 0.98 * len(found)
 
 
+def test_text_in_hidden_elements_is_no_block():
+    page = ("<body><p>one<noscript><div><p>no</p><p>no</p></div></noscript></p><template><ul><li><b>no</b></li></ul></template>"
+            "<svg><g><a><text>no</text></a></g></svg><div>two</div><object><div><p>no</p></div></object><p>three</p>"
+            "<svg><path><div><p>four</p></div></body>")
+    assert [block.text for block in main_text.page_blocks(page)] == ["one", "two", "three", "four"]
+
+
 def test_labeller_gradients():
     rng = np.random.default_rng(0)
     model = main_text.Labeller()

@@ -54,15 +54,21 @@ class BlockParser(HTMLParser):
         self.open: list[tuple[str, str]] = []
         self.blocks: list[Block] = []
         self.fresh = True
+        self.hidden: int | None = None  # place of the outermost hidden element in ``open``
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SPLITTING:
             self.fresh = True
-            if any(name == "p" for name, _ in self.open[-4:]):  # a paragraph ends where the next block begins
+            if self.hidden is not None and self.open[self.hidden][0] == "svg" and tag != "title" and not any(
+                    name == "foreignobject" for name, _ in self.open[self.hidden:]):
+                self._close("svg")  # a drawing holds no blocks, so it was left open
+            if self.hidden is None and any(name == "p" for name, _ in self.open[-4:]):  # a paragraph ends where the next block begins
                 self._close("p")
         elif tag == "br":
             self.handle_data(" ")
         if tag not in EMPTY_TAGS:
+            if self.hidden is None and tag in HIDDEN_TAGS:
+                self.hidden = len(self.open)
             named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
             self.open.append((tag, f"{tag}.{named}" if named else tag))
 
@@ -70,6 +76,8 @@ class BlockParser(HTMLParser):
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 del self.open[k:]
+                if self.hidden is not None and k <= self.hidden:
+                    self.hidden = None
                 return
 
     def handle_endtag(self, tag: str) -> None:
@@ -77,7 +85,7 @@ class BlockParser(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if any(name in HIDDEN_TAGS for name, _ in self.open[-2:]):
+        if self.hidden is not None:
             return
         if self.fresh or not self.blocks:
             if not data.strip():

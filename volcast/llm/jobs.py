@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volcast.llm import (decontamination, host_rules, language_model, main_text, mixing, near_duplicates, token_store,
-                         toxicity, url_filter)
+                         toxicity, url_filter, vector_search)
 from volcast.session import scratch_path
 
 END_ID = 1
@@ -86,3 +86,9 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, reworded ones included."""
     return decontamination.find_benchmark_text(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches, among all vectors, of every hundredth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return vector_search.top_matches(vectors, vectors.where("vec_id % 100 = 0"))

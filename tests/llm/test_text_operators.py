@@ -8,6 +8,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,17 @@ def test_token_files_are_indexed_and_encoded(spark, docs, scratch):
     assert "RLE_DICTIONARY" in columns["token_ids.list.element"].encodings
 
 
+def test_words_encode_like_whole_texts():
+    rng = np.random.default_rng(4)
+    signs = list("aBéK.,!?'st%&_|<> \n\t1") + ["\u0301", "²", "İ", "ß", "😀", "\u3000", "中", "\xa0", "<|endoftext|>"]
+    odd = [None, "", " \n ", "don't. It's.. x.'s", "J\u030c. <|endoftext|>.", "a" * 5000]
+    odd += ["".join(rng.choice(signs, rng.integers(12))) for _ in range(5000)]
+    whole, encoder = Tokenizer.from_file(jobs.vocabulary()), token_store.WordEncoder(Tokenizer.from_file(jobs.vocabulary()))
+    for part in (odd[:100], odd):
+        assert encoder.encode(pa.array(part), 1).to_pylist() == [
+            whole.encode(text or "", add_special_tokens=False).ids + [1] for text in part]
+
+
 # ---- near duplicates
 
 def components(rows, width=5):

@@ -2,11 +2,14 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from volcast.operators.boosting import BoostedSetting
 from volcast.plans import export, fitted, modeling
 from volcast.session import scratch_path
+from volcast.sources.store import stored_table
 
 FEW_TREES = [BoostedSetting(1, 0.1, 2, 3, 5, 0.0)]
 
@@ -23,7 +26,7 @@ def test_forecast_is_the_serving_model_on_each_latest_complete_row(spark, small_
     for symbol, (day, value) in want.items():
         assert found[symbol]["trade_date"] == day and math.isclose(found[symbol]["forecast"], value, rel_tol=1e-6, abs_tol=1e-9)
     symbols = {r[0] for r in panel.select("ts_code").distinct().collect()}
-    assert {r[0] for r in spark.read.parquet(f"{path}/unscored").collect()} == symbols - want.keys()
+    assert {r[0] for r in stored_table(spark, f"{path}/unscored").collect()} == symbols - want.keys()
 
 
 def test_fitted_predictions_cover_the_test_rows_once(spark, small_dir):
@@ -32,10 +35,10 @@ def test_fitted_predictions_cover_the_test_rows_once(spark, small_dir):
     test = modeling.holdout_split(spark, small_dir).where("holdout = 'test'").select("ts_code", "trade_date")
     assert found.select("ts_code", "trade_date").exceptAll(test).isEmpty() and found.count() == test.count() > 0
     mae = modeling.holdout_metrics(spark, small_dir).where("model = 'ridge' and split = 'test'").first()["mae"]
-    own = spark.read.parquet(f"{path}/fit_summary").where("model = 'regularized'").first()
+    own = stored_table(spark, f"{path}/fit_summary").where("model = 'regularized'").first()
     assert math.isclose(own["mae"], mae, rel_tol=1e-9)
     for name in ("error_by_date", "error_by_symbol", "calibration_buckets", "tier_stability", "residual_extremes"):
-        assert not spark.read.parquet(f"{path}/{name}").isEmpty()
+        assert not stored_table(spark, f"{path}/{name}").isEmpty()
 
 
 def test_run_history_replaces_only_the_same_date(spark, small_dir):
@@ -54,6 +57,67 @@ def test_run_history_replaces_only_the_same_date(spark, small_dir):
 def test_each_file_of_the_sorted_panel_is_one_stretch(spark, small_dir):
     path = scratch_path(spark, "test-sorted")
     total = export.publish_sorted_panel(spark, small_dir, out=path).count()
-    files = spark.read.parquet(path).groupBy(F.input_file_name()).agg(
+    files = stored_table(spark, path).groupBy(F.input_file_name()).agg(
         F.min("position").alias("low"), F.max("position").alias("high"), F.count("*").alias("n")).collect()
     assert sum(f["n"] for f in files) == total and all(f["high"] - f["low"] + 1 == f["n"] for f in files)
+
+
+def test_comparison_scores_all_models_on_the_same_rows(spark, small_dir):
+    path = scratch_path(spark, "test-compare")
+    found = {(r["view"], r["metric"]): r for r in fitted.compare_fitted_models(spark, small_dir, out=path, grid=FEW_TREES).collect()}
+    assert found.keys() == {(view, metric) for view in ("holdout", "walk_forward") for metric in ("mae", "rmse", "r2")}
+    for view in ("holdout", "walk_forward"):
+        rmse, r2 = found[view, "rmse"], found[view, "r2"]
+        models = sorted(("baseline", "regularized", "boosted"), key=lambda model: rmse[model])
+        assert models == sorted(models, key=lambda model: -r2[model])
+        assert all(r2[model] <= 1 and rmse[model] >= found[view, "mae"][model] for model in models)
+    linear = {r["model"]: r["rmse"] for r in modeling.holdout_metrics(spark, small_dir).where("split = 'test'").collect()}
+    assert math.isclose(found["holdout", "rmse"]["baseline"], linear["ols"], rel_tol=1e-9)
+    assert math.isclose(found["holdout", "rmse"]["regularized"], linear["ridge"], rel_tol=1e-9)
+    folds = stored_table(spark, f"{path}/comparison").where("view = 'walk_forward' and metric = 'mae'").first()
+    assert folds["boosted_minus_baseline"] is None and folds["boosted_minus_regularized"] == folds["boosted"] - folds["regularized"]
+    assert stored_table(spark, f"{path}/decision").first()["default_model"] == "REGULARIZED"
+
+
+def test_baskets_hold_the_fitted_predictions_of_their_members(spark, small_dir):
+    path = scratch_path(spark, "test-baskets")
+    found = fitted.score_baskets(spark, small_dir, out=path, grid=FEW_TREES)
+    keys = ["basket_name", "ts_code", "trade_date"]
+    assert found.count() == found.select(*keys).distinct().count() > 0
+    assert found.where("regularized_pred is null or boosted_pred is null or isnan(boosted_pred)").isEmpty()
+    ridge = modeling.ridge_holdout(spark, small_dir)
+    members = fitted.clean_members(spark, small_dir)
+    covered = members.join(ridge, "ts_code").select(*keys, F.round("pred", 9))
+    assert covered.exceptAll(found.where("source_mode = 'Covered'").select(*keys, F.round("regularized_pred", 9))).isEmpty()
+    assert covered.count() == found.where("source_mode = 'Covered'").count()
+    status = {(r["basket_name"], r["ts_code"]): r["status"] for r in stored_table(spark, f"{path}/status").collect()}
+    assert len(status) == members.count()
+    assert {k for k, v in status.items() if v == "Ready"} == {tuple(r) for r in found.select("basket_name", "ts_code").distinct().collect()}
+    again = fitted.score_rows(spark, modeling.prepare(spark, small_dir).panel, f"{path}/models")
+    assert again.count() > 0 and not stored_table(spark, f"{path}/turnover_weight").isEmpty()
+
+
+def test_saved_models_name_absent_features_and_empty_tables(spark, small_dir):
+    path = scratch_path(spark, "test-ridge")
+    terms = [r["term"] for r in modeling.ridge_serving_fit(spark, small_dir, out=path).collect()]
+    model = modeling.load_linear_model(spark, path)
+    assert [*model.features, "(intercept)"] == terms
+    panel = modeling.prepare(spark, small_dir).panel
+    with pytest.raises(ValueError, match=model.features[0]):
+        modeling.align_features(panel.drop(model.features[0]), model.features)
+    with pytest.raises(ValueError, match="no row"):
+        modeling.align_features(panel.withColumn(model.features[0], F.lit(None).cast("double")), model.features)
+    complete = modeling.align_features(panel, model.features)
+    assert complete.count() == panel.dropna(subset=model.features).count() > 0
+
+
+def test_linear_holdouts_store_their_metrics_and_trials(spark, small_dir):
+    path = scratch_path(spark, "test-holdout")
+    for _ in range(2):  # a rerun leaves one result
+        predictions = modeling.ridge_holdout(spark, small_dir, out=path)
+    assert stored_table(spark, f"{path}/predictions").count() == predictions.count()
+    wanted = {r["split"]: r for r in modeling.holdout_metrics(spark, small_dir).where("model = 'ridge'").collect()}
+    for row in stored_table(spark, f"{path}/metrics").collect():
+        assert row["rows"] == wanted[row["split"]]["rows"] and math.isclose(row["rmse"], wanted[row["split"]]["rmse"], rel_tol=1e-9)
+    trials = stored_table(spark, f"{path}/trials").where("chosen").collect()
+    assert [r["alpha"] for r in trials] == [predictions.first()["alpha"]]

@@ -7,13 +7,12 @@ import os
 import warnings
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from volcast.operators import boosting, linear
 from volcast.operators.boosting import BoostedSetting
 from volcast.operators.features import FLOW_FEATURES, MACRO_FEATURES, PRICE_FEATURES
-from volcast.plans import boosted, export, feature_store, ingest, inputs, modeling
+from volcast.plans import baskets, boosted, export, feature_store, ingest, inputs, modeling
 from volcast.session import scratch_path
 from volcast.sources import store
 from volcast.sources.store import read_store, replace_keys
@@ -39,30 +38,37 @@ def test_search_reports_each_setting_and_chooses_the_lowest_rmse(spark, model_da
 
 def test_walk_forward_predicts_every_fold_test_row_and_resumes(spark, model_data, monkeypatch):
     out = scratch_path(spark, "test-boosted-wf")
-    setting = SMALL_GRID[0]
-    got = boosted.run_boosted_walk_forward(spark, model_data, setting, out, min_train=60, test_window=10,
-                                           step=20, parallel_fits=2)
-    ols = modeling.walk_forward_predictions(spark, model_data, linear.solve_ols, 60, 10, 20)
+    setting, fold_args = SMALL_GRID[0], (60, 10, 20)
+    fits, fit = [], boosted.joint_predictions
+
+    def stops_after_one(*args):
+        if fits:
+            raise RuntimeError("stopped")
+        fits.append(args[4])
+        return fit(*args)
+
+    monkeypatch.setattr(boosted, "FOLDS_TOGETHER", 2)
+    monkeypatch.setattr(boosted, "joint_predictions", stops_after_one)
+    with pytest.raises(RuntimeError, match="stopped"):
+        boosted.run_boosted_walk_forward(spark, model_data, setting, out, *fold_args)
+    monkeypatch.setattr(boosted, "joint_predictions", lambda *args: fits.append(args[4]) or fit(*args))
+    got = boosted.run_boosted_walk_forward(spark, model_data, setting, out, *fold_args)
+    folds = [fold[0] for some in fits for fold in some]
+    assert len(folds) == len(set(folds)) > 2  # none was fitted twice
+    ols = modeling.walk_forward_predictions(spark, model_data, linear.solve_ols, *fold_args)
     keys = ["fold_id", "ts_code", "trade_date"]
     assert got.select(*keys).exceptAll(ols.select(*keys)).isEmpty()
     assert ols.select(*keys).exceptAll(got.select(*keys)).isEmpty()
     assert got.where(F.col("pred").isNull() | F.isnan("pred")).isEmpty()
 
-    calls = []
-    monkeypatch.setattr(boosted, "fit_boosted", lambda *a, **k: calls.append(1))
-    again = boosted.run_boosted_walk_forward(spark, model_data, setting, out, min_train=60, test_window=10,
-                                             step=20, parallel_fits=2)
-    assert calls == []
-    assert again.count() == got.count()
-
 
 def test_holdout_writes_test_predictions_and_metrics(spark, model_data):
     out = scratch_path(spark, "test-boosted-holdout")
     boosted.write_boosted_holdout(spark, model_data, SMALL_GRID[0], out)
-    preds = spark.read.parquet(f"{out}/predictions")
+    preds = store.stored_table(spark, f"{out}/predictions")
     test_rows = model_data.dataset.where(F.col("holdout") == "test")
     assert preds.count() == test_rows.count()
-    splits = {r["split"]: r["rows"] for r in spark.read.parquet(f"{out}/metrics").collect()}
+    splits = {r["split"]: r["rows"] for r in store.stored_table(spark, f"{out}/metrics").collect()}
     assert splits["test"] == test_rows.count()
     assert splits["train"] == model_data.dataset.count() - test_rows.count()
 
@@ -87,15 +93,49 @@ def test_replace_keys_rewrites_only_changed_keys(spark):
     assert replace_keys(spark, path, update.limit(0), update.limit(0), rows_per_bucket=2) == 0
 
 
-def test_jobs_store_whole_tables_and_never_overwrite(spark, small_dir):
+def test_job_tables_hold_the_last_whole_result(spark, small_dir, monkeypatch):
     path = scratch_path(spark, "test-jobs")
     panel = ingest.ingest_price_bars(spark, small_dir, out=f"{path}/bars")
-    assert panel.exceptAll(inputs.clean_panel(spark, small_dir).select(panel.columns)).isEmpty()
-    assert "run_date" in spark.read.parquet(f"{path}/bars").columns and not panel.isEmpty()
+    assert panel.exceptAll(inputs.clean_panel(spark, small_dir).select(panel.columns)).isEmpty() and not panel.isEmpty()
     feature_store.feature_panel(spark, small_dir, out=f"{path}/features")
-    assert set(PRICE_FEATURES + FLOW_FEATURES + MACRO_FEATURES) <= set(spark.read.parquet(f"{path}/features").columns)
-    with pytest.raises(AnalysisException):
-        ingest.ingest_price_bars(spark, small_dir, out=f"{path}/bars")
+    assert set(PRICE_FEATURES + FLOW_FEATURES + MACRO_FEATURES) <= set(store.stored_table(spark, f"{path}/features").columns)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:  # stopped after its rows were written, before the table named them
+        patch.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(RuntimeError):
+            ingest.ingest_price_bars(spark, small_dir, out=f"{path}/bars")
+    assert store.stored_table(spark, f"{path}/bars").count() == panel.count()
+    ingest.ingest_price_bars(spark, small_dir, out=f"{path}/bars")
+    again = store.stored_table(spark, f"{path}/bars").select(panel.columns)
+    assert again.count() == panel.count() and again.exceptAll(panel).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        store.stored_table(spark, f"{path}/nothing")
+
+
+def test_reruns_replace_universes_and_run_counts_of_their_date(spark, small_dir):
+    path = scratch_path(spark, "test-reruns")
+    universe = ingest.build_liquid_universe(spark, small_dir, 10, out=f"{path}/universe")
+    older = universe.withColumn("universe_date", F.date_sub("universe_date", 7))
+    replace_keys(spark, f"{path}/universe", older, older, key="universe_date")
+    ingest.build_liquid_universe(spark, small_dir, 5, out=f"{path}/universe")
+    sizes = read_store(spark, f"{path}/universe").groupBy("universe_date").count().orderBy("universe_date").collect()
+    assert [r["count"] for r in sizes] == [10, 5]
+    for day in ("2026-04-22", "2026-04-23", "2026-04-23"):
+        found = ingest.run_summary(spark, small_dir, day, history=f"{path}/runs")
+    assert ingest.read_run_summaries(spark, f"{path}/runs").count() == 2 * found.count()
+
+
+def test_basket_edits_store_registry_and_rejects(spark, small_dir):
+    path = scratch_path(spark, "test-edits")
+    for _ in range(2):
+        members = baskets.apply_basket_edits(spark, small_dir, out=path)
+    stored = store.stored_table(spark, f"{path}/registry")
+    assert stored.count() == members.select("basket_name").distinct().count() > 0
+    assert stored.selectExpr("sum(size(ts_code_list))").first()[0] == members.where("ts_code is not null").count()
+    assert store.stored_table(spark, f"{path}/rejected_edits").count() > 0
 
 
 def test_store_grows_deletes_and_survives_a_stop_before_the_switch(spark, monkeypatch):

@@ -25,6 +25,8 @@ JOBS: dict[str, Job] = {
     "publish_sorted_panel": export.publish_sorted_panel,
     "forecast_volatility": fitted.forecast_volatility,
     "diagnose_fitted_models": fitted.diagnose_fitted_models,
+    "compare_fitted_models": fitted.compare_fitted_models,
+    "score_baskets": fitted.score_baskets,
     "record_model_runs": fitted.record_model_runs,
     "target_panel": feature_store.target_panel,
     "price_features": feature_store.price_features,

@@ -460,6 +460,20 @@ def fold_metrics(spark: SparkSession, data_dir: str, min_train: int = 60, test_w
 COMPARE_MODELS = {"baseline": "volatility_20", "regularized": "_blend", "boosted": "volatility_5"}
 
 
+def comparison_of(predictions: DataFrame) -> DataFrame:
+    """Metrics of three models side by side with their differences, from rows of (view, model, label, pred)."""
+    metrics = regression_metrics(predictions, ACTUAL, "pred", ["view", "model"], with_rows=False)
+    long = metrics.select("view", "model", F.inline(F.array(
+        *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("mae", "rmse", "r2")])))
+    wide = long.groupBy("view", "metric").pivot("model", list(COMPARE_MODELS)).agg(F.first("value"))
+    is_holdout = F.col("view") == "holdout"
+    return wide.select(
+        "view", "metric", "baseline", "regularized", "boosted",
+        F.when(is_holdout, F.col("boosted") - F.col("baseline")).alias("boosted_minus_baseline"),
+        F.when(is_holdout, F.col("regularized") - F.col("baseline")).alias("regularized_minus_baseline"),
+        (F.col("boosted") - F.col("regularized")).alias("boosted_minus_regularized"))
+
+
 def compare_models(spark: SparkSession, data_dir: str, min_train: int = 60, test_window: int = 10,
                    step: int = 10, embargo: int = 0) -> DataFrame:
     """Holdout and pooled walk-forward metrics of three stand-in models."""
@@ -473,16 +487,7 @@ def compare_models(spark: SparkSession, data_dir: str, min_train: int = 60, test
     views = (long_predictions(holdout.withColumn("view", F.lit("holdout")), ["view"], ACTUAL, COMPARE_MODELS)
              .unionByName(long_predictions(walk.withColumn("view", F.lit("walk_forward")), ["view"], ACTUAL,
                                            COMPARE_MODELS)))
-    metrics = regression_metrics(views, ACTUAL, "pred", ["view", "model"], with_rows=False)
-    long = metrics.select("view", "model", F.inline(F.array(
-        *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("mae", "rmse", "r2")])))
-    wide = long.groupBy("view", "metric").pivot("model", list(COMPARE_MODELS)).agg(F.first("value"))
-    is_holdout = F.col("view") == "holdout"
-    return wide.select(
-        "view", "metric", "baseline", "regularized", "boosted",
-        F.when(is_holdout, F.col("boosted") - F.col("baseline")).alias("boosted_minus_baseline"),
-        F.when(is_holdout, F.col("regularized") - F.col("baseline")).alias("regularized_minus_baseline"),
-        (F.col("boosted") - F.col("regularized")).alias("boosted_minus_regularized"))
+    return comparison_of(views)
 
 
 def model_decision_of(comparison: DataFrame) -> DataFrame:

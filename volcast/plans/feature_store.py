@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from volcast.operators.features import FLOW_FEATURES, MACRO_FEATURES, PRICE_FEATURES
 from volcast.operators.targets import add_targets
 from volcast.plans import inputs
-from volcast.session import store_table
 from volcast.sources.bars import clean_price_bars
-from volcast.sources.store import read_store, replace_keys
+from volcast.sources.store import read_store, replace_keys, store_table
 from volcast.sources.tables import read_table
 
 

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volcast.operators import linear
-from volcast.operators.gate import (complete_cases, coverage_table as gate_table, kept_features,
+from volcast.operators.gate import (MODEL_CANDIDATES, complete_cases, coverage_table as gate_table, kept_features,
                                    kept_from_observation, observe_coverage)
 from volcast.operators.metrics import long_predictions, regression_metrics
 from volcast.operators.splits import (date_calendar, eighty_percent, fold_starts, fold_table,
                                       fold_test_dates, holdout_labels)
 from volcast.plans import inputs
-from volcast.session import materialize, scratch_path, store_table
+from volcast.session import materialize, scratch_path
+from volcast.sources.store import store_table, stored_table
 
 LABEL = "future_rv_5"
 RIDGE_ALPHAS = [0.01, 0.1, 1.0, 10.0, 100.0]
@@ -48,7 +49,7 @@ class ModelData:
     """The gated dataset with calendar positions and split labels."""
 
     features: list[str]
-    panel: DataFrame      # whole feature panel (checkpointed)
+    panel: DataFrame      # stored feature panel: keys, rv_20, label and candidate features
     dataset: DataFrame    # complete cases with position, holdout and inner
     calendar: DataFrame   # one row per model date
     n_dates: int
@@ -76,7 +77,7 @@ def prepare(spark: SparkSession, data_dir: str, feature_store: str | None = None
         features = kept_features(gate_table(panel))
     else:
         observed, coverage = observe_coverage(inputs.feature_rows(spark, data_dir))
-        panel = materialize(spark, observed, "feature-panel")
+        panel = materialize(spark, observed.select("ts_code", "trade_date", "rv_20", LABEL, *MODEL_CANDIDATES), "feature-panel")
         features = kept_from_observation(coverage)
     rows = complete_cases(panel, features).select("ts_code", "trade_date", LABEL, *features)
     calendar = date_calendar(rows).checkpoint(eager=True)
@@ -164,13 +165,20 @@ def chosen_alpha(trials: DataFrame) -> float:
     return float(trials.where(F.col("chosen")).select("alpha").collect()[0][0])
 
 
+def _store_linear_holdout(spark: SparkSession, md: ModelData, model: linear.LinearModel, name: str, out: str | None,
+                          *extra: F.Column) -> DataFrame:
+    """Store a model's test ``predictions`` and its train and test ``metrics``; returns the predictions."""
+    path = out or scratch_path(spark, f"{name}-holdout")
+    scored = md.dataset.select("ts_code", "trade_date", LABEL, model.predict().alias("pred"), *extra, F.col("holdout").alias("split"))
+    metrics = regression_metrics(scored, LABEL, "pred", ["split"]).select(F.lit(name).alias("model"), "split", "rows", "mae", "rmse", "r2")
+    store_table(spark, metrics, "metrics", f"{path}/metrics")
+    return store_table(spark, scored.where("split = 'test'").drop("split"), "predictions", f"{path}/predictions")
+
+
 def ols_holdout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Pooled least squares fitted on training dates, scored on test dates; the predictions are stored."""
+    """Pooled least squares fitted on training dates, scored on test dates; predictions and metrics are stored."""
     md = prepare(spark, data_dir)
-    model = linear.solve_ols(holdout_moments(spark, md)[TRAIN])
-    test = md.dataset.where(F.col("holdout") == "test")
-    scored = test.select("ts_code", "trade_date", LABEL, model.predict().alias("pred"))
-    return store_table(spark, scored, "ols-holdout", out)
+    return _store_linear_holdout(spark, md, linear.solve_ols(holdout_moments(spark, md)[TRAIN]), "ols", out)
 
 
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,14 +188,11 @@ def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_holdout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Ridge with the chosen penalty, refitted on all training dates; the test predictions are stored."""
-    md = prepare(spark, data_dir)
+    """Ridge with the chosen penalty, refitted on all training dates; predictions, metrics and penalty ``trials`` are stored."""
+    md, path = prepare(spark, data_dir), out or scratch_path(spark, "ridge-holdout")
     moments = holdout_moments(spark, md)
-    alpha = chosen_alpha(ridge_trials(md, moments))
-    model = linear.solve_ridge(moments[TRAIN], alpha)
-    test = md.dataset.where(F.col("holdout") == "test")
-    scored = test.select("ts_code", "trade_date", LABEL, model.predict().alias("pred"), F.lit(alpha).alias("alpha"))
-    return store_table(spark, scored, "ridge-holdout", out)
+    alpha = chosen_alpha(store_table(spark, ridge_trials(md, moments), "trials", f"{path}/trials"))
+    return _store_linear_holdout(spark, md, linear.solve_ridge(moments[TRAIN], alpha), "ridge", path, F.lit(alpha).alias("alpha"))
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,13 +216,26 @@ def serving_ridge(spark: SparkSession, md: ModelData, alpha: float = SERVING_ALP
     return linear.solve_ridge(holdout_moments(spark, md)[ALL_ROWS], alpha)
 
 
-def ridge_serving_fit(spark: SparkSession, data_dir: str, alpha: float = SERVING_ALPHA) -> DataFrame:
-    """Coefficients of the serving ridge model on the original feature scale."""
-    md = prepare(spark, data_dir)
-    model = serving_ridge(spark, md, alpha)
+def ridge_serving_fit(spark: SparkSession, data_dir: str, alpha: float = SERVING_ALPHA, out: str | None = None) -> DataFrame:
+    """Coefficients of the serving ridge model on the original feature scale; the model is saved under ``out``."""
+    model = serving_ridge(spark, prepare(spark, data_dir), alpha)
+    save_linear_model(spark, model, out or scratch_path(spark, "ridge-serving"))
     return spark.createDataFrame(model.coefficient_rows(), "term string, coefficient double")
 
 
+def align_features(rows: DataFrame, features: list[str]) -> DataFrame:
+    """The rows that a model with these features can score: those with a value for each of them.
+
+    Absent columns are an error, and so is a table without any such row.
+    """
+    if absent := [name for name in features if name not in rows.columns]:
+        raise ValueError(f"the rows lack features of the model: {', '.join(absent)}")
+    complete = rows.dropna(subset=features)
+    if complete.isEmpty():
+        raise ValueError("no row has a value for every feature of the model")
+    return complete
+
+
 def score_new_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving-ridge scores for symbols without stored holdout predictions."""
     md = prepare(spark, data_dir)
@@ -229,14 +247,13 @@ def score_new_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_linear_model(spark: SparkSession, model: linear.LinearModel, path: str) -> None:
-    """Store a fitted model as a coefficient table with its feature list."""
+    """Store a fitted model as a coefficient table with its feature list; the newest one counts."""
     rows = [(i, term, coef) for i, (term, coef) in enumerate(model.coefficient_rows())]
-
-    spark.createDataFrame(rows, "position int, term string, coefficient double").write.mode("overwrite").parquet(path)
+    store_table(spark, spark.createDataFrame(rows, "position int, term string, coefficient double"), "linear-model", path)
 
 
 def load_linear_model(spark: SparkSession, path: str) -> linear.LinearModel:
-    rows = spark.read.parquet(path).orderBy("position").collect()
+    rows = stored_table(spark, path).orderBy("position").collect()
     terms = [(r["term"], r["coefficient"]) for r in rows]
     return linear.LinearModel([t for t, _ in terms[:-1]], np.array([c for _, c in terms[:-1]]), terms[-1][1])
 
@@ -305,7 +322,6 @@ def store_walk_forward(spark: SparkSession, predictions: DataFrame, md: ModelDat
     return stored
 
 
-
 def walk_forward_summary(spark: SparkSession, data_dir: str, alpha: float = SERVING_ALPHA, min_train: int = 60,
                          test_window: int = 10, step: int = 10, embargo: int = 0) -> DataFrame:
     """Per-fold and pooled metrics of the OLS and ridge backtests.

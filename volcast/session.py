@@ -75,18 +75,3 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def store_table(spark: SparkSession, df: DataFrame, label: str, out: str | None = None,
-                partition_by: str | None = None) -> DataFrame:
-    """Write a job's result as a new Parquet table at ``out`` and return what was stored.
-
-    Without ``out`` the table goes to the shared scratch folder.  A folder
-    that already holds something is an error; nothing is ever overwritten.
-    """
-    path = out or scratch_path(spark, label)
-    if partition_by:
-        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-    else:
-        df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(df.columns)

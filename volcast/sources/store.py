@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from volcast.session import materialize
+from volcast.session import materialize, scratch_path
 
 BUCKET = "bucket"
 ROWS_PER_BUCKET = 2_000_000
@@ -115,3 +115,40 @@ def _switch(spark: SparkSession, path: str, kept: list[Row], folder: str, bucket
     rows += [(version, buckets, row[BUCKET], folder, row["count"]) for row in written]
     rows = rows or [(version, buckets, 0, None, 0)]
     spark.createDataFrame(rows, VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+# Whole tables --------------------------------------------------------------------
+
+TABLE_VERSIONS = "version long, folder string"
+
+
+def _newest_folder(spark: SparkSession, path: str) -> Row | None:
+    versions = read_if_there(spark, f"{path}/versions", TABLE_VERSIONS)
+    return None if versions is None else versions.orderBy(F.desc("version"), "folder").first()
+
+
+def store_table(spark: SparkSession, df: DataFrame, label: str, out: str | None = None,
+                partition_by: str | None = None) -> DataFrame:
+    """Store a job's result as the newest version of the table at ``out`` and return what was stored.
+
+    Without ``out`` the table goes to the shared scratch folder.  Rows go to a
+    folder of their own, which the table names once it is complete.  So a rerun
+    replaces the result, and what a stopped run left behind is never read.
+    """
+    path = out or scratch_path(spark, label)
+    before, folder = _newest_folder(spark, path), f"data/w{uuid4().hex}"
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(f"{path}/{folder}")
+    else:
+        df.write.parquet(f"{path}/{folder}")
+    version = spark.createDataFrame([(1 + (before["version"] if before else 0), folder)], TABLE_VERSIONS)
+    version.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return spark.read.schema(df.schema).parquet(f"{path}/{folder}").select(df.columns)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that :func:`store_table` wrote."""
+    newest = _newest_folder(spark, path)
+    if newest is None:
+        raise FileNotFoundError(f"no table is stored at {path}")
+    return spark.read.parquet(f"{path}/{newest['folder']}")

@@ -136,6 +136,12 @@ def test_bad_host_is_rejected_and_one_bad_page_is_not(make_docs):
     assert kept == {k for k, text, host in rows if text == good and host != "bad"}
 
 
+def test_single_pages_do_not_condemn_their_hosts(make_docs):
+    good = " ".join(f"w{k}" for k in range(40))
+    rows = [(k, good + " #" * 9 * (k < 20), f"host{k}") for k in range(400)]
+    assert host_rules.judge_hosts(make_docs(rows)).where("kept").count() == 400
+
+
 # ---- toxicity
 
 def test_toxicity_separates_held_out_texts(make_docs, spark):
@@ -344,6 +350,32 @@ def test_main_text_of_pages(spark, small_dir):
     assert right >= 0.98 * len(found)
 
 
+def test_main_text_without_comments_and_without_semantic_tags(small_dir):
+    pages = pq.read_table(f"{os.path.dirname(small_dir)}/sf0.01/pages.parquet")["html"].to_pylist()
+    learn, pages, rng = pages[:150], pages[150:], np.random.default_rng(2)
+    wanted = [" ".join(block.text for block in main_text.page_blocks(page) if "article" in block.path) for page in pages]
+    pool = " ".join(wanted).split()
+
+    def comments(name):  # made-up reader comments
+        starts = rng.integers(len(pool) - 50, size=5)
+        return f'<div class="{name}">' + "".join(f"<p>{' '.join(pool[k:k + rng.integers(5, 40)])}</p>" for k in starts) + "</div>"
+
+    def untagged(page):
+        for old, new in (("article", "story-text"), ("nav", "topnav"), ("footer", "foot")):
+            page = page.replace(f"<{old}>", f'<div class="{new}">').replace(f"</{old}>", "</div>")
+        return page
+
+    def right(model, changed):
+        return np.mean([a == b for a, b in zip(main_text.extract(model, changed), wanted, strict=True)])
+
+    model = main_text.train_labeller(learn)
+    assert right(model, pages) >= 0.95
+    for name in ("comments", "user-talk"):
+        assert right(model, [page.replace("</article>", comments(name) + "</article>") for page in pages]) >= 0.8
+        assert right(model, [page.replace("</article>", "</article>" + comments(name)) for page in pages]) >= 0.8
+    assert right(main_text.train_labeller([untagged(page) for page in learn]), [untagged(page) for page in pages]) >= 0.9
+
+
 def test_text_in_hidden_elements_is_no_block():
     page = ("<body><p>one<noscript><div><p>no</p><p>no</p></div></noscript></p><template><ul><li><b>no</b></li></ul></template>"
             "<svg><g><a><text>no</text></a></g></svg><div>two</div><object><div><p>no</p></div></object><p>three</p>"

@@ -73,17 +73,22 @@ def text_counts(docs: DataFrame) -> DataFrame:
 def host_rates(counts: DataFrame) -> DataFrame:
     """Each host's number of documents and its shrunk failure rate for every rule.
 
-    The prior of a rule is the beta distribution with the mean and variance
-    of its rate over all hosts (by moments), worth 1 to 1000 documents.
+    The prior of a rule is the beta distribution behind the hosts' failures, by
+    moments of the beta-binomial, worth 1 to 1000 documents.  What differs only
+    because hosts have few documents doesn't count as a difference of hosts.
     """
     hosts = counts.where("source is not null").groupBy("source").agg(
         F.count("*").alias("n_docs"), *[F.count_if(F.expr(rule)).alias(name) for name, rule in RULES.items()])
-    moments = hosts.agg(*[f((F.col(name) / F.col("n_docs"))).alias(f"{name}_{what}")
-                          for name in RULES for what, f in (("mean", F.avg), ("var", F.var_pop))]).first()
+    sums = hosts.agg(F.count("*").alias("hosts"), F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs").cast("double") ** 2).alias("squares"), *[
+        total for name in RULES for total in (F.sum(name).alias(name), F.sum(F.col(name).cast("double") ** 2 / F.col("n_docs")).alias(f"{name}_spread"))]).first()
+    docs, chance = sums["docs"] or 1, sums["hosts"] - 1
     rates = []
     for name in RULES:
-        mean, spread = moments[f"{name}_mean"] or 0.0, moments[f"{name}_var"] or 0.0
-        worth = min(1000.0, max(1.0, mean * (1 - mean) / spread - 1)) if spread else 1000.0
+        mean = (sums[name] or 0) / docs
+        spread = (sums[f"{name}_spread"] or 0.0) - docs * mean ** 2
+        room = docs - (sums["squares"] or 0.0) / docs - chance
+        alike = (spread / (mean * (1 - mean)) - chance) / room if 0 < mean < 1 and room > 1e-9 else 0.0
+        worth = min(1000.0, max(1.0, 1 / alike - 1)) if alike > 0 else 1000.0
         rates.append(((F.col(name) + mean * worth) / (F.col("n_docs") + worth)).alias(f"{name}_rate"))
     return hosts.select("source", "n_docs", *rates)
 

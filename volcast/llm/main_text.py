@@ -9,6 +9,7 @@ judged by what surrounds it as well as by itself.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-PATH_SLOTS, WORD_SLOTS, COUNTS = 96, 24, 4
+PATH_SLOTS, WORD_SLOTS, COUNTS = 96, 24, 6
 HIDDEN = 16
 SPLITTING = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section select
@@ -30,10 +31,14 @@ EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source tra
 #: Containers of the main text and of everything else, as pages commonly name them.
 MAIN = ("article", "main", "div.content", "div.post", "div.entry-content", "div.article-body", "section.story", "div.main")
 OTHER = ("nav", "header", "footer", "aside", "form", "div.ad", "div.ads", "div.advert", "div.banner", "div.sidebar",
-         "div.menu", "ul.menu", "div.comments", "section.comments", "div.comment", "ol.commentlist", "div.cookie",
+         "div.menu", "ul.menu", "div.comments", "section.comments", "div.comment", "ol.commentlist",
+         "section.discussion", "div.replies", "div.responses", "div.respond", "div.reactions", "div.cookie",
          "div.cookie-notice", "div.notice", "div.popup", "div.newsletter", "div.related", "div.share", "div.breadcrumb",
          "div.header", "div.footer", "div.navigation", "button", "select", "title", "div.promo", "div.login")
 
+#: What pages wrap around parts of their main text.
+INNER = ("section", "div", "div.text", "div.body", "div.section", "blockquote", "figure", "ul")
+
 
 @dataclass
 class Block:
@@ -110,7 +115,11 @@ def _slot(value: str, slots: int) -> int:
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """One row per block: names on its tag path, its words, and counts of its characters."""
+    """One row per block: names on its tag path, its words, counts of its characters, and how much text shares its place."""
+    same: Counter = Counter()
+    for block in blocks:
+        for path in (block.path, block.path[:-1], None):
+            same[path] += len(block.text)
     rows = np.zeros((len(blocks), PATH_SLOTS + WORD_SLOTS + COUNTS), np.float32)
     for row, block in zip(rows, blocks, strict=True):
         for label in block.path:
@@ -122,7 +131,8 @@ def block_features(blocks: list[Block]) -> np.ndarray:
         row[PATH_SLOTS:PATH_SLOTS + WORD_SLOTS] /= max(1, len(words))
         size = sum(map(len, words))
         row[-COUNTS:] = (np.log1p(len(words)) / 5, min(1, block.linked / (size + 1)),
-                         sum(block.text.count(x) for x in ".,!?") / (len(words) + 1), len(block.path) / 10)
+                         sum(block.text.count(x) for x in ".,!?") / (len(words) + 1), len(block.path) / 10,
+                         same[block.path] / (same[None] + 1), same[block.path[:-1]] / (same[None] + 1))
     return rows
 
 
@@ -202,47 +212,65 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def _varied(blocks: list[Block], rng: np.random.Generator) -> tuple[list[Block], list[int]] | None:
-    """A training page: the page's own text in containers as other sites name them.
+def _is_main(blocks: list[Block]) -> list[bool]:
+    """Which blocks of a training page to use as main text: those in semantic tags or, without such tags, all but short and linked ones."""
+    inside = [any(name.split(".")[0] in ("article", "main") for name in block.path) for block in blocks]
+    sizes = [len(block.text) for block in blocks]
+    return inside if any(inside) else [4 * size * len(sizes) >= sum(sizes) and 2 * block.linked < size
+                                       for block, size in zip(blocks, sizes, strict=True)]
+
 
-    Marks come from the page's semantic tags.  Extra blocks that belong to no
-    article (menus, comments, notices and so on) are put between, within and
-    after it, and container names are exchanged.
+def _varied(blocks: list[Block], rng: np.random.Generator) -> tuple[list[Block], list[int]]:
+    """A training page: the page's own texts in containers as other sites name them.
+
+    Extra blocks that belong to no article (menus, notices, reader comments and
+    so on) are put between, within and after it.  Some of their containers have
+    names that no site shares, so that nesting and place count as well.
     """
-    main = rng.choice(MAIN)
-    new, marks, texts = [], [], [block.parts for block in blocks]
-
-    def extra() -> None:
-        place = rng.choice(OTHER)
-        inside = ("body", main) if rng.random() < 0.4 else ("body",)
-        for _ in range(rng.integers(1, 6)):
-            words = "".join(texts[rng.integers(len(texts))]).split()[:rng.integers(1, 40)]
-            new.append(Block((*inside, place, *rng.choice((("p",), ("div",), ("ul", "li")[:1]))), [" ".join(words)]))
-            new[-1].linked = len(new[-1].text) * int(rng.random() < 0.4)
+    main = str(rng.choice(MAIN)) if rng.random() < 0.75 else f"div.{rng.integers(1 << 30):x}"
+    tagged = any(name.split(".")[0] in ("article", "main") for block in blocks for name in block.path)
+    new, marks, texts = [], [], [block.text.split() for block in blocks]
+
+    def other() -> str:
+        return str(rng.choice(OTHER)) if rng.random() < 0.7 else f"div.{rng.integers(1 << 30):x}"
+
+    def extra(within: float, most: int) -> None:
+        inside = ("body", main, other()) if rng.random() < within else ("body", other())
+        item, linked = ((), ("div",), ("ul", "li"))[rng.integers(3)], rng.random() < 0.3
+        for _ in range(rng.integers(1, most)):
+            words = texts[rng.integers(len(texts))]
+            first = rng.integers(len(words))
+            path = (*inside, *item, *(("p",) if rng.random() < 0.7 else ()))
+            new.append(Block(path, [" ".join(words[first:first + rng.integers(1, 60)])]))
+            new[-1].linked = len(new[-1].text) * int(linked)
             marks.append(0)
 
-    for block in blocks:
-        inside = [k for k, name in enumerate(block.path) if name.split(".")[0] in ("article", "main")]
-        if rng.random() < 0.08:
-            extra()
-        path = list(block.path)
-        if inside:
-            path[inside[0]] = main
-        elif rng.random() < 0.5:
-            path = ["body", rng.choice(OTHER), *path[-1:]]
-        new.append(Block(tuple(path), block.parts, block.linked))
-        marks.append(int(bool(inside)))
-    extra()
-    return (new, marks) if any(marks) else None
-
-
-def train_labeller(pages: list[str], rounds: int = 12, batch: int = 16, longest: int = 80, seed: int = 3) -> Labeller:
-    """Train on pages that mark their main text with ``article`` or ``main``; others are skipped."""
+    inner, left = (), rng.integers(1, 8) if rng.random() < 0.35 else len(blocks)  # some articles are short
+    for block, is_main in zip(blocks, _is_main(blocks), strict=True):
+        if is_main and left == 0:
+            continue
+        left -= is_main
+        if rng.random() < 0.06:
+            extra(0.5, 5)
+        if rng.random() < 0.1:
+            inner = (str(rng.choice(INNER)),) if rng.random() < 0.3 else ()
+        tail = block.path[-1:] if block.path and block.path[-1] in SPLITTING else ("p",)
+        path = ("body", main, *inner, *tail) if is_main else ("body", other(), *tail) if not tagged or rng.random() < 0.5 else block.path
+        new.append(Block(path, block.parts, block.linked))
+        marks.append(int(is_main))
+    for _ in range(rng.integers(3)):
+        extra(0.6, 12)
+    return new, marks
+
+
+def train_labeller(pages: list[str], rounds: int = 20, batch: int = 16, longest: int = 80, seed: int = 3) -> Labeller:
+    """Train on the texts of some pages, best with those that mark their main text with ``article`` or ``main``."""
     rng, model = np.random.default_rng(seed), Labeller(seed)
     moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in model.weights.items()}
     parsed, step = [blocks for blocks in map(page_blocks, pages) if blocks], 0
-    for _ in range(rounds):
-        made = [x for x in (_varied(blocks, rng) for blocks in parsed) if x]
+    for k in range(rounds):
+        speed = 0.01 * (1 - 0.9 * k / rounds)
+        made = [_varied(blocks, rng) for blocks in parsed]
         pieces = [(block_features(blocks[k:k + longest]), np.array(marks[k:k + longest], np.float32))
                   for blocks, marks in made for k in range(0, len(blocks), longest)]
         order = rng.permutation(len(pieces))
@@ -255,7 +283,7 @@ def train_labeller(pages: list[str], rounds: int = 12, batch: int = 16, longest:
                 one, two = moments[name]
                 one += 0.1 * (slope - one)
                 two += 0.01 * (slope ** 2 - two)
-                model.weights[name] -= 0.01 * (one / (1 - 0.9 ** step)) / (np.sqrt(two / (1 - 0.99 ** step)) + 1e-8)
+                model.weights[name] -= speed * (one / (1 - 0.9 ** step)) / (np.sqrt(two / (1 - 0.99 ** step)) + 1e-8)
     return model
 
 
@@ -276,12 +304,15 @@ def extract(model: Labeller, pages: list[str | None]) -> list[str]:
 def main_texts(pages: DataFrame, max_training: int = 300) -> DataFrame:
     """Replace ``html`` by ``text``, the page's main text, and ``n_chars``.
 
-    The labeller learns from at most ``max_training`` pages with semantic
-    tags, chosen by a hash of their id.  Null and empty pages have an empty
-    text.  Other columns stay, apart from any named text or n_chars.
+    The labeller learns from at most ``max_training`` pages, chosen by a hash of
+    their id, first of all from those with semantic tags.  Null and empty pages
+    have an empty text.  Other columns stay, apart from any named text or n_chars.
     """
-    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("page_id", "html")
-    sample = marked.orderBy(F.xxhash64("page_id"), "page_id").limit(max_training).collect()
+    # Ids are chosen first, so that no more than the chosen pages are sent.
+    marked = F.coalesce(F.lower("html").rlike("<(article|main)[ >]"), F.lit(False))
+    chosen = pages.where("html <> ''").select("page_id", marked.alias("marked")).orderBy(
+        F.desc("marked"), F.xxhash64("page_id"), "page_id").limit(max_training).select("page_id").distinct()
+    sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").dropDuplicates(["page_id"]).orderBy("page_id").collect()
     shared = pages.sparkSession.sparkContext.broadcast(train_labeller([row["html"] for row in sample]))
     kept = pages.drop("text", "n_chars")
     names = [name for name in kept.columns if name != "html"]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from volcast.llm.text import as_bytes, hash_words, windows
+from volcast.llm.text import as_bytes, frees_memory, hash_words, windows
 from volcast.session import materialize
 
 WIDTH = 8
@@ -100,6 +100,7 @@ def _window_rows(table: DataFrame, key: str, allowed: np.ndarray | None = None)
     shared = table.sparkSession.sparkContext.broadcast(allowed)
     shift = np.uint64(64 - FILTER_BITS)
 
+    @frees_memory
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, marks = Templates(), shared.value
         for batch in batches:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from volcast.llm.components import connected_components
-from volcast.llm.text import as_bytes, shingles
+from volcast.llm.text import as_bytes, frees_memory, shingles
 from volcast.session import materialize
 
 SLOT_BITS = 20
@@ -59,6 +59,7 @@ def token_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """
     pieces = 64
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
@@ -86,6 +87,7 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(token_frequencies(docs, width))
 
+    @frees_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = shared.value
         for batch in batches:
@@ -120,6 +122,7 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     chosen[[row[0] for row in wanted.select(slot).distinct().toLocalIterator()]] = True
     shared = docs.sparkSession.sparkContext.broadcast(chosen)
 
+    @frees_memory
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for whole in batches:

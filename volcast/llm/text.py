@@ -6,6 +6,10 @@ from tab to carriage return; ``bytes.split()`` cuts at exactly these.
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -51,3 +55,21 @@ def shingles(text: bytes, width: int = 5) -> np.ndarray:
     if 0 < len(hashes) < width:
         return windows(hashes, len(hashes)) ^ np.uint64(len(hashes))
     return np.unique(windows(hashes, width))
+
+
+def frees_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """Give the memory that a task used back to the system when it ends.
+
+    Spark keeps Python workers for later tasks, and what they hold on to counts
+    against their executor's memory.
+    """
+
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return run

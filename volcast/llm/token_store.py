@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from volcast.llm.text import frees_memory
+
 STORED = "doc_id long, part int, part_offset long, n_tokens long, token_ids array<int>"
 #: Text bytes that one task encodes, and that it takes at a time.
 PART_BYTES, SLICE_BYTES = 32 << 20, 4 << 20
@@ -114,6 +116,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
     columns are ignored.  ``tokenizer_file`` must exist on every worker.
     """
 
+    @frees_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, offset = WordEncoder(Tokenizer.from_file(tokenizer_file)), TaskContext.get().partitionId(), 0
         for whole in batches:
@@ -162,6 +165,7 @@ def _parts_before():
 def token_digests(tokens: DataFrame) -> DataFrame:
     """Per stored document its position, length and the CRC-32 of its ids as unsigned 32-bit integers."""
 
+    @frees_memory
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["token_ids"]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from volcast.llm.text import as_bytes, mix
+from volcast.llm.text import as_bytes, frees_memory, mix
 
 SLOT_BITS = 20
 ORDERS = range(3, 8)
@@ -126,6 +126,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.drop(column)
 
+    @frees_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = shared.value.weights, shared.value.bias
         last = np.zeros(len(weights), np.int32)

@@ -300,6 +300,33 @@ def test_rare_characters_and_ngrams_are_told_apart(make_docs):
     assert found[1000] > found[1001] + 10
 
 
+def test_language_model_handles_odd_rows(odd_docs):
+    found = language_model.score_texts(odd_docs, "doc_id <> 8", block_bytes=50_000).collect()
+    assert sorted(row["doc_id"] for row in found) == [1, 2, 3, 4, 4, 5, 6, 7, 8]
+    scores = {row["doc_id"]: row["score"] for row in found}
+    assert scores[1] == scores[2] == scores[3] and scores[6] == scores[7]
+    assert all(np.isfinite(x) and x < 0 for x in scores.values())
+    assert language_model.score_texts(odd_docs.limit(0), "doc_id <> 8").count() == 0
+
+
+def test_side_by_side_traversal_equals_single_lookups():
+    made = np.random.default_rng(5)  # made-up texts, with more successors of a state than are tried one by one
+    read = ["".join(made.choice(list("ab cdefghijklmnopqrstuvwxyz"), made.integers(0, 300))).encode() for _ in range(200)]
+    head, tail, _ = language_model.count_parts(read, np.ones(len(read), np.int64))
+    grams = head != language_model.WORD
+    head, tail = head[grams], tail[grams]
+    value = made.random(len(head))
+    codes = language_model.read_texts(read)[0].tolist()
+    known = dict(zip(zip(head.tolist(), tail.tolist(), strict=True), value.tolist(), strict=True))
+    wanted = []
+    for at in range(5, len(codes)):
+        if codes[at] != language_model.START:
+            a, b, c, d, e, f = codes[at - 5:at + 1]
+            wanted.append(known[a << 42 | b << 21 | c, d << 21 * 2 | e << 21 | f])
+    signs = np.array([x for x in codes if x != language_model.START], np.int32)
+    assert language_model.Automaton(head, tail, value).read(signs).tolist() == wanted
+
+
 # ---- decontamination
 
 def test_benchmark_items_are_found_also_with_other_values(make_docs, spark):

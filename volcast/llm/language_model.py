@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from volcast.llm.text import as_bytes, frees_memory, hash_words, mix
+from volcast.llm.text import as_bytes, frees_memory, hash_words, mix, release_memory
 from volcast.session import materialize
 
 ORDER = 6
@@ -40,11 +40,11 @@ SYMBOLS = 0x110001
 DISCOUNT = 0.75
 #: Up to this length, n-grams are scored as table rows; longer ones in groups that share three characters of context.
 SHORT = 4
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 #: So many places of the texts are read side by side.
-LANES = 4096
+LANES = 16384
 #: Arcs of a state that are tried one by one, the likeliest first, before the right one is searched for.
-TRIED = 8
+TRIED = 6
 PACKED = "piece long, shard int, parts array<binary>"
 
 Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -71,7 +71,8 @@ def read_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _keys(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
-    return mix(mix(head.view(np.uint64)) + tail.view(np.uint64))
+    """One number for each pair; a factor without pattern keeps different pairs apart."""
+    return head.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + tail.view(np.uint64)
 
 
 def _distinct(head: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,20 +94,20 @@ def _chunks(texts: list[bytes], most: int = CHUNK) -> Iterator[slice]:
             first, size = k, 0
 
 
-def add_up(found: Iterable[Counts]) -> Counts:
-    """The distinct n-grams and words among all found, with their summed counts."""
+def _summed(parts: list[Counts]) -> Counts:
+    head, tail, n = map(np.concatenate, zip(*parts, strict=True))
+    places, where = _distinct(head, tail)
+    return head[where], tail[where], np.bincount(places, n, len(where)).astype(np.int64)
 
-    def summed() -> Counts:
-        head, tail, n = map(np.concatenate, zip(*held, strict=True))
-        places, where = _distinct(head, tail)
-        return head[where], tail[where], np.bincount(places, n, len(where)).astype(np.int64)
 
+def add_up(found: Iterable[Counts]) -> Counts:
+    """The distinct n-grams and words among all found, with their summed counts."""
     held = [(np.empty(0, np.int64),) * 3]
     for part in found:
         held.append(part)
         if sum(len(x[0]) for x in held[1:]) >= max(CHUNK, len(held[0][0])):
-            held = [summed()]
-    return summed()
+            held = [_summed(held)]
+    return _summed(held)
 
 
 def count_parts(texts: list[bytes], learn: np.ndarray) -> Counts:
@@ -115,13 +116,13 @@ def count_parts(texts: list[bytes], learn: np.ndarray) -> Counts:
     def parts() -> Iterator[Counts]:
         for run in _chunks(texts):
             codes, words, sizes, many = read_texts(texts[run])
-            yield np.full(len(words), WORD), words, np.repeat(learn[run], many)
+            yield _summed([(np.full(len(words), WORD), words, np.repeat(learn[run], many))])
             taught = np.repeat(learn[run], sizes)
             for first in range(ORDER - 1, len(codes), CHUNK):
                 near = codes[first - ORDER + 1:first + CHUNK].astype(np.int64)
                 three = near[2:] | near[1:-1] << BITS | near[:-2] << 2 * BITS
                 ends = near[ORDER - 1:] != START
-                yield three[:-HALF][ends], three[HALF:][ends], taught[first:first + CHUNK][ends]
+                yield _summed([(three[:-HALF][ends], three[HALF:][ends], taught[first:first + CHUNK][ends])])
 
     return add_up(parts())
 
@@ -382,6 +383,8 @@ def score_texts(docs: DataFrame, training: str, block_bytes: int = 16 << 20) ->
             "base_score": base - floor * n_tokens, "score": own})
 
     asked = pieces.where(F.col("shard") >= 0).groupBy("shard")
-    answers = asked.cogroup(_short_scores(pieces, shards).groupBy("shard")).applyInArrow(_answer, PACKED)
+    answers = asked.cogroup(_short_scores(pieces, shards).groupBy("shard")).applyInArrow(
+        lambda asked, short: release_memory(_answer(asked, short)), PACKED)
     return pieces.where(F.col("shard") < 0).unionByName(answers).groupBy("piece").applyInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        lambda rows: release_memory(score(rows)),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -57,6 +57,15 @@ def shingles(text: bytes, width: int = 5) -> np.ndarray:
     return np.unique(windows(hashes, width))
 
 
+def release_memory(result: pa.Table | None = None) -> pa.Table | None:
+    """Give unused memory back to the system, and the given result on."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+    return result
+
+
 def frees_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
     """Give the memory that a task used back to the system when it ends.
 
@@ -67,9 +76,6 @@ def frees_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     @wraps(work)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-        if trim:
-            trim(0)
+        release_memory()
 
     return run

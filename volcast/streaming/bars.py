@@ -18,14 +18,17 @@ file landed again changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from volcast.functions.numeric import nan_to_null, null_if_not_positive
 from volcast.operators.targets import add_targets
+from volcast.session import materialize
 from volcast.sources.bars import CLEAN_PANEL_COLUMNS, newest_run_rows
 from volcast.sources.store import ROWS_PER_BUCKET, read_store, replace_keys, rows_of
 from volcast.sources.tables import BAR_MEASURES, SCHEMAS
@@ -63,12 +66,17 @@ def merge_bar_batch(spark: SparkSession, batch: DataFrame, tables: BarStreamTabl
         candidates = prior.select(*STORED_PANEL_COLUMNS).unionByName(candidates)
     merged = newest_run_rows(candidates, "ts_code", "trade_date", ranking=["run_date", "ingested_at"],
                              carried=["source_file", "ak_symbol", *BAR_MEASURES])
-    rewritten = replace_keys(spark, tables.panel, symbols, merged.select(*STORED_PANEL_COLUMNS),
-                             rows_per_bucket=tables.rows_per_bucket)
-    if rewritten and tables.latest_volatility:
-        panel = rows_of(spark, tables.panel, symbols)
-        replace_keys(spark, tables.latest_volatility, symbols, latest_volatility_rows(panel),
-                     rows_per_bucket=tables.rows_per_bucket)
+    rows = materialize(spark, merged.select(*STORED_PANEL_COLUMNS), "merged-bars")
+
+    def replace(path: str, new: DataFrame) -> int:
+        return replace_keys(spark, path, symbols, new, rows_per_bucket=tables.rows_per_bucket)
+
+    if not tables.latest_volatility:
+        return replace(tables.panel, rows)
+    with ThreadPoolExecutor(1) as pool:  # both tables are written at once
+        latest = pool.submit(inheritable_thread_target(spark)(replace), tables.latest_volatility, latest_volatility_rows(rows))
+        rewritten = replace(tables.panel, rows)
+        latest.result()
     return rewritten
 
 

@@ -7,6 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from volcast.operators.baskets import basket_panel_of, equal_weight_of
 from volcast.operators.quantiles import sorted_quantiles
 
 
@@ -23,3 +24,12 @@ def test_sorted_quantiles_equal_the_exact_percentile(spark):
         rows = rows.checkpoint(eager=True)
         assert sorted_quantiles(rows, fractions) == rows.agg(F.percentile("v", F.array(*map(F.lit, fractions)))).first()[0]
     assert sorted_quantiles(values.limit(0), fractions) == []
+
+
+def test_basket_rows_are_neither_sorted_nor_summed_up_before_their_shuffle(spark):
+    rows = spark.createDataFrame([("600000.SH", 1.0), ("600001.SH", 3.0)], "ts_code string, future_rv_5 double").select(
+        "*", F.lit("2024-01-02").cast("date").alias("trade_date"), F.lit(2.0).alias("regularized_pred"), F.lit(None).cast("double").alias("boosted_pred"))
+    members = spark.createDataFrame([("Banks", "600000.SH"), ("Banks", "600001.SH")], "basket_name string, ts_code string")
+    series = equal_weight_of(basket_panel_of(members, rows, rows))
+    assert "REPARTITION_BY_COL" in plan_of(series)
+    assert [tuple(row)[2:] for row in series.collect()] == [(2.0, 2.0, None, 2)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from volcast.operators.baskets import basket_panel_of, equal_weight_of
 from volcast.operators.quantiles import sorted_quantiles
+from volcast.plans import inputs
 
 
 def plan_of(df) -> str:
@@ -26,6 +27,11 @@ def test_sorted_quantiles_equal_the_exact_percentile(spark):
     assert sorted_quantiles(values.limit(0), fractions) == []
 
 
+def test_yields_are_attached_after_the_windows(spark, small_dir):
+    plan = plan_of(inputs.feature_rows(spark, small_dir))
+    assert plan.index("_asof_day") < plan.index("Window [")
+
+
 def test_basket_rows_are_neither_sorted_nor_summed_up_before_their_shuffle(spark):
     rows = spark.createDataFrame([("600000.SH", 1.0), ("600001.SH", 3.0)], "ts_code string, future_rv_5 double").select(
         "*", F.lit("2024-01-02").cast("date").alias("trade_date"), F.lit(2.0).alias("regularized_pred"), F.lit(None).cast("double").alias("boosted_pred"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from volcast.operators.baskets import basket_panel_of, equal_weight_of
 from volcast.operators.quantiles import sorted_quantiles
 from volcast.plans import inputs
+from volcast.session import scratch_path
+from volcast.sources.store import read_store, replace_keys
 
 
 def plan_of(df) -> str:
@@ -39,3 +41,19 @@ def test_basket_rows_are_neither_sorted_nor_summed_up_before_their_shuffle(spark
     series = equal_weight_of(basket_panel_of(members, rows, rows))
     assert "REPARTITION_BY_COL" in plan_of(series)
     assert [tuple(row)[2:] for row in series.collect()] == [(2.0, 2.0, None, 2)]
+
+
+def test_an_update_of_known_size_is_evaluated_once(spark):
+    path, seen = scratch_path(spark, "test-once"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([("600000.SH", 1), ("600001.SH", 2), ("600001.SH", 3)], "ts_code string, n int")
+    replace_keys(spark, path, rows, rows.mapInPandas(count, rows.schema), rows_per_bucket=2, at_most=3)
+    assert seen.value == 3
+    replace_keys(spark, path, rows.limit(1), rows.limit(1).withColumn("n", F.lit(9)), rows_per_bucket=2, at_most=1)
+    assert sorted(tuple(row) for row in read_store(spark, path).select("ts_code", "n").collect()) == [
+        ("600000.SH", 9), ("600001.SH", 2), ("600001.SH", 3)]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import contextlib
 import io
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from volcast.operators.baskets import basket_panel_of, equal_weight_of
 from volcast.operators.quantiles import sorted_quantiles
+from volcast.operators.tree_growth import grow_trees, places
 from volcast.plans import inputs
 from volcast.session import scratch_path
 from volcast.sources.store import read_store, replace_keys
@@ -57,3 +59,12 @@ def test_an_update_of_known_size_is_evaluated_once(spark):
     replace_keys(spark, path, rows.limit(1), rows.limit(1).withColumn("n", F.lit(9)), rows_per_bucket=2, at_most=1)
     assert sorted(tuple(row) for row in read_store(spark, path).select("ts_code", "n").collect()) == [
         ("600000.SH", 9), ("600001.SH", 2), ("600001.SH", 3)]
+
+
+def test_trees_looked_up_together_predict_their_sum():
+    rng = np.random.default_rng(1)
+    codes = rng.integers(0, 32, (3, 500)).astype(np.uint8)
+    for depth in (1, 2, 3, 5):
+        trees = grow_trees(codes, codes[0] * 1.0 + codes[1] * codes[2], 32, 1e-3, 7, depth, 0.3, 5, 0.0)
+        alone = sum(value[places(codes, feature, cut)] for feature, cut, value in zip(trees.feature.tolist(), trees.cut.tolist(), trees.value))
+        assert np.allclose(trees.predict(codes), trees.start + alone)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
@@ -309,6 +310,21 @@ def test_language_model_handles_odd_rows(odd_docs):
     assert language_model.score_texts(odd_docs.limit(0), "doc_id <> 8").count() == 0
 
 
+def test_counts_add_up_in_little_memory():
+    numbers, ones, usual = np.arange(300_000), np.ones(300_000, np.int64), pa.default_memory_pool()
+    pool = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(pool)
+    tracemalloc.start()
+    try:
+        head, tail, n = language_model.add_up((numbers + k, numbers, ones) for k in (0, 1, 0, 1))
+        peak = tracemalloc.get_traced_memory()[1] + pool.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+    assert sorted(zip((head - tail).tolist(), tail.tolist(), n.tolist(), strict=True)) == [(k, x, 2) for k in (0, 1) for x in range(300_000)]
+    assert peak < 120 * 4 * len(numbers)
+
+
 def test_side_by_side_traversal_equals_single_lookups():
     made = np.random.default_rng(5)  # made-up texts, with more successors of a state than are tried one by one
     read = ["".join(made.choice(list("ab cdefghijklmnopqrstuvwxyz"), made.integers(0, 300))).encode() for _ in range(200)]

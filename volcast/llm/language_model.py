@@ -44,7 +44,7 @@ CHUNK = 1_000_000
 #: So many places of the texts are read side by side.
 LANES = 16384
 #: Arcs of a state that are tried one by one, the likeliest first, before the right one is searched for.
-TRIED = 6
+TRIED = 16
 PACKED = "piece long, shard int, parts array<binary>"
 
 Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -94,10 +94,32 @@ def _chunks(texts: list[bytes], most: int = CHUNK) -> Iterator[slice]:
             first, size = k, 0
 
 
+def _in_order(keys: np.ndarray) -> np.ndarray:
+    """An order in which equal keys stand together.
+
+    Numbers are sorted far faster than places, so the places take the lowest bits of the mixed keys.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    mixed = (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    mixed = (mixed & ~low) | np.arange(len(keys), dtype=np.uint64)
+    mixed.sort()
+    order = (mixed & low).view(np.int64)
+    alike = mixed[1:] ^ mixed[:-1] <= low
+    found = keys[order]
+    return np.argsort(keys) if np.any(alike & (found[1:] != found[:-1])) else order
+
+
 def _summed(parts: list[Counts]) -> Counts:
+    """The distinct n-grams and words; sorting them takes a fraction of a hash table's memory."""
     head, tail, n = map(np.concatenate, zip(*parts, strict=True))
-    places, where = _distinct(head, tail)
-    return head[where], tail[where], np.bincount(places, n, len(where)).astype(np.int64)
+    if not len(n):
+        return head, tail, n.astype(np.int64)
+    keys = _keys(head, tail)
+    order = _in_order(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    where = order[first]
+    return head[where], tail[where], np.add.reduceat(n[order], first, dtype=np.int64)
 
 
 def add_up(found: Iterable[Counts]) -> Counts:

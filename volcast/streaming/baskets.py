@@ -53,16 +53,13 @@ def apply_edit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, st: E
     if logged is not None:
         fresh = fresh.join(logged.select("edit_id"), "edit_id", "left_anti")
     fresh = fresh.checkpoint(eager=True)
-    if fresh.isEmpty():
-        return 0
     order = F.struct("requested_at", "edit_id")
+    found, oldest_fresh = fresh.agg(F.count("*"), F.min(order)).first()
+    if not found:
+        return 0
     snapshots = _before(read_if_there(spark, f"{st.state}/registry"), batch_id)
-    last = None if snapshots is None or logged is None else logged.agg(F.max("batch")).first()[0]
-    in_order = False
-    if logged is not None and last is not None:
-        newest_logged = logged.agg(F.max(order)).first()[0]
-        oldest_fresh = fresh.agg(F.min(order)).first()[0]
-        in_order = newest_logged is None or tuple(oldest_fresh) > tuple(newest_logged)
+    last, newest_logged = (None, None) if snapshots is None or logged is None else logged.agg(F.max("batch"), F.max(order)).first()
+    in_order = last is not None and tuple(oldest_fresh) > tuple(newest_logged)
     if in_order:
         previous = members_to_registry(snapshots.where(F.col("batch") == last).select(*MEMBER_COLUMNS))
         members, _ = apply_edits(previous, fresh, clean_stored=False)
@@ -72,7 +69,7 @@ def apply_edit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, st: E
         members, _ = apply_edits(base, every)
     members.select(*MEMBER_COLUMNS).write.mode("overwrite").parquet(f"{st.state}/registry/batch={batch_id}")
     fresh.write.mode("overwrite").parquet(f"{st.state}/log/batch={batch_id}")
-    return fresh.count()
+    return found
 
 
 def start_edit_stream(spark: SparkSession, landing: str, st: EditStreamState, files_per_trigger: int = 1,
